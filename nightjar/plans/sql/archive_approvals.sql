@@ -1,0 +1,52 @@
+-- Approval responses of a first run: approver, time, decision, reason and the linked request.
+WITH named AS (
+    SELECT DISTINCT ObjectKey FROM value_string WHERE AttributeKey = 66
+), staged AS (
+    SELECT ObjectKey FROM objects
+    WHERE ObjectTypeKey IN (2, 3) AND ObjectKey IN (SELECT ObjectKey FROM named)
+), attrs AS (
+    SELECT Key, Name FROM attribute_defs
+), responses AS (
+    SELECT DISTINCT v.ObjectKey FROM value_string v JOIN attrs a ON a.Key = v.AttributeKey
+    WHERE a.Name = 'ObjectType' AND lower(rtrim(v.ValueString)) = 'approvalresponse'
+      AND v.ObjectKey IN (SELECT ObjectKey FROM staged)
+), names AS (
+    SELECT ObjectKey, max(ValueString) AS dname FROM value_string WHERE AttributeKey = 66 GROUP BY ObjectKey
+), creators AS (
+    SELECT v.ObjectKey, max(o.ObjectID) AS Approver, max(n.dname) AS ApproverName
+    FROM value_reference v JOIN attrs a ON a.Key = v.AttributeKey
+    JOIN objects o ON o.ObjectKey = v.ValueReference
+    LEFT JOIN names n ON n.ObjectKey = v.ValueReference
+    WHERE a.Name = 'Creator' GROUP BY v.ObjectKey
+), times AS (
+    SELECT v.ObjectKey, max(date_trunc('minute', v.ValueDateTime)) AS ApprovalTime
+    FROM value_datetime v JOIN attrs a ON a.Key = v.AttributeKey
+    WHERE a.Name = 'CreatedTime' GROUP BY v.ObjectKey
+), decisions AS (
+    SELECT v.ObjectKey, max(v.ValueString) AS Decision
+    FROM value_string v JOIN attrs a ON a.Key = v.AttributeKey
+    WHERE a.Name = 'Decision' GROUP BY v.ObjectKey
+), reasons AS (
+    SELECT v.ObjectKey, max(v.ValueText) AS Reason
+    FROM value_text v JOIN attrs a ON a.Key = v.AttributeKey
+    WHERE a.Name = 'Reason' GROUP BY v.ObjectKey
+), approval_of AS (
+    SELECT DISTINCT v.ObjectKey, v.ValueReference AS approval
+    FROM value_reference v JOIN attrs a ON a.Key = v.AttributeKey
+    WHERE a.Name = 'Approval' AND v.ObjectKey IN (SELECT ObjectKey FROM staged)
+), request_of AS (
+    SELECT v.ObjectKey AS approval, max(v.ValueReference) AS request
+    FROM value_reference v JOIN attrs a ON a.Key = v.AttributeKey
+    WHERE a.Name = 'Request' AND v.ObjectKey IN (SELECT ObjectKey FROM staged)
+    GROUP BY v.ObjectKey
+), links AS (
+    SELECT p.ObjectKey, max(q.request) AS Request
+    FROM approval_of p JOIN request_of q ON q.approval = p.approval GROUP BY p.ObjectKey
+)
+SELECT r.ObjectKey, c.Approver, c.ApproverName, t.ApprovalTime, l.Request, d.Decision, x.Reason
+FROM responses r
+LEFT JOIN creators c ON c.ObjectKey = r.ObjectKey
+LEFT JOIN times t ON t.ObjectKey = r.ObjectKey
+LEFT JOIN links l ON l.ObjectKey = r.ObjectKey
+LEFT JOIN decisions d ON d.ObjectKey = r.ObjectKey
+LEFT JOIN reasons x ON x.ObjectKey = r.ObjectKey

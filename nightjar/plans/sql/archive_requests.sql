@@ -1,0 +1,47 @@
+-- Finished, named requests as flat log rows (first run, stored times unshifted).
+WITH named AS (
+    SELECT DISTINCT ObjectKey FROM value_string WHERE AttributeKey = 66
+), req AS (
+    SELECT o.ObjectKey, o.ObjectID FROM objects o
+    WHERE o.ObjectTypeKey = 26 AND o.ObjectKey IN (SELECT ObjectKey FROM named)
+), strs AS (
+    SELECT v.ObjectKey, a.Name, v.ValueString AS v
+    FROM value_string v JOIN attribute_defs a ON a.Key = v.AttributeKey
+    WHERE v.ObjectKey IN (SELECT ObjectKey FROM req)
+), names AS (
+    SELECT ObjectKey, max(ValueString) AS dname FROM value_string WHERE AttributeKey = 66 GROUP BY ObjectKey
+), refs AS (
+    SELECT v.ObjectKey, a.Name, o.ObjectID, n.dname
+    FROM value_reference v
+    JOIN attribute_defs a ON a.Key = v.AttributeKey
+    JOIN objects o ON o.ObjectKey = v.ValueReference
+    LEFT JOIN names n ON n.ObjectKey = v.ValueReference
+    WHERE v.ObjectKey IN (SELECT ObjectKey FROM req)
+), times AS (
+    SELECT v.ObjectKey, a.Name, date_trunc('minute', v.ValueDateTime) AS t
+    FROM value_datetime v JOIN attribute_defs a ON a.Key = v.AttributeKey
+    WHERE v.ObjectKey IN (SELECT ObjectKey FROM req)
+), s AS (
+    SELECT ObjectKey,
+        max(CASE WHEN Name = 'Operation' THEN v END) AS Operation,
+        max(CASE WHEN Name = 'TargetObjectType' THEN v END) AS TargetObjectType,
+        max(CASE WHEN Name = 'RequestStatus' THEN v END) AS RequestStatus,
+        bool_or(Name = 'RequestStatus'
+                AND lower(rtrim(v)) IN ('completed', 'failed', 'denied', 'postprocessingerror')) AS final
+    FROM strs GROUP BY ObjectKey
+), r AS (
+    SELECT ObjectKey,
+        max(CASE WHEN Name = 'Creator' THEN ObjectID END) AS Requestor,
+        max(CASE WHEN Name = 'Creator' THEN dname END) AS RequestorName,
+        max(CASE WHEN Name = 'Target' THEN ObjectID END) AS Target,
+        max(CASE WHEN Name = 'Target' THEN dname END) AS TargetName
+    FROM refs GROUP BY ObjectKey
+), t AS (
+    SELECT ObjectKey, max(CASE WHEN Name = 'CreatedTime' THEN t END) AS RequestTime FROM times GROUP BY ObjectKey
+)
+SELECT req.ObjectKey, r.Requestor, r.RequestorName, t.RequestTime, s.Operation, r.Target, r.TargetName,
+       s.TargetObjectType, s.RequestStatus, req.ObjectID
+FROM req JOIN s ON s.ObjectKey = req.ObjectKey
+LEFT JOIN r ON r.ObjectKey = req.ObjectKey
+LEFT JOIN t ON t.ObjectKey = req.ObjectKey
+WHERE s.final
