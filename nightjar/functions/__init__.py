@@ -9,7 +9,7 @@ from nightjar.functions.time import (
     reporting_date,
     truncate_to_minute,
 )
-from nightjar.functions.xml import xml_first_value, xml_has
+from nightjar.functions.xml import xml_first_value, xml_first_values, xml_has
 
 __all__ = [
     "bool_to_text",
@@ -24,5 +24,6 @@ __all__ = [
     "reporting_date",
     "truncate_to_minute",
     "xml_first_value",
+    "xml_first_values",
     "xml_has",
 ]

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nightjar.config import XML_TEXT_LIMIT
 
+# U+0001 cannot occur in XML 1.0 text, not even as a character reference, so it can separate
+# the parts of one XPath result without ever colliding with document text.
+_SEP = "\u0001"
+
 
 def xml_has(xml: Column, path: str) -> Column:
     """True when the fragment has a node on ``path``; NULL for NULL or empty input."""
@@ -20,4 +26,18 @@ def xml_first_value(xml: Column, path: str, limit: int = XML_TEXT_LIMIT) -> Colu
     Malformed XML raises, failing the job before anything is written.
     """
     first = F.xpath_string(xml, F.lit(f"({path})[1]"))
-    return F.when(F.xpath_boolean(xml, F.lit(path)), F.substring(first, 1, limit))
+    return F.when(xml_has(xml, path), F.substring(first, 1, limit))
+
+
+def xml_first_values(xml: Column, paths: Sequence[str], limit: int = XML_TEXT_LIMIT) -> list[Column]:
+    """:func:`xml_first_value` for several paths while parsing the fragment only once.
+
+    One XPath expression returns the node count and the first node's text of every path; the
+    parts are then split apart.
+    """
+    n = len(paths)
+    expr = "concat(" + ", ".join(
+        [f"count({p}), '{_SEP}'" for p in paths] + [f"string({p}), '{_SEP}'" for p in paths]
+    ) + ")"
+    parts = F.split(F.xpath_string(xml, F.lit(expr)), _SEP, 2 * n + 1)
+    return [F.when(parts[i] != F.lit("0"), F.substring(parts[n + i], 1, limit)) for i in range(n)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,12 +70,20 @@ def approval_values(store: Store, staged: DataFrame, cfg: ArchiveConfig = Archiv
     return pivot_attributes(long, wanted, presence_flags(wanted))
 
 
-def fill_approval_columns(log: DataFrame, values: DataFrame, links: DataFrame | None = None) -> DataFrame:
+def fill_approval_columns(
+    log: DataFrame,
+    values: DataFrame,
+    links: DataFrame | None = None,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """Update semantics: each column takes the staged value when its attribute is present, else keeps its own.
 
     A present attribute whose values are all NULL overwrites with NULL.  With ``links``, Request is
-    replaced for linked responses and kept for the others.
+    replaced for linked responses and kept for the others.  ``columns`` limits the update to
+    some of the five filled columns; the others are left as they are.  Log rows without staged
+    values are unchanged, and no row is added or lost.
     """
+    updated = set(APPROVAL_COLUMN_SOURCES if columns is None else columns)
     renamed = values.select("ObjectKey", *[F.col(c).alias(f"_new_{c}") for c in values.columns if c != "ObjectKey"])
     joined = log.join(renamed, "ObjectKey", "left")
     if links is not None:
@@ -81,7 +91,7 @@ def fill_approval_columns(log: DataFrame, values: DataFrame, links: DataFrame |
     cols = []
     for f in APPROVALS_LOG.fields:
         c = f.name
-        if c in APPROVAL_COLUMN_SOURCES:
+        if c in APPROVAL_COLUMN_SOURCES and c in updated:
             src = APPROVAL_COLUMN_SOURCES[c]
             new = F.col(f"_new_{src}")
             if c == "ApprovalTime":

@@ -307,19 +307,23 @@ def flatten_entities(
     if style not in ("requests", "approvals"):
         raise ValueError("style must be 'requests' or 'approvals'")
     guid_suffix = "" if style == "requests" else "GUID"
-    parts = []
-    if wanted is None or "ObjectKey" in wanted:
-        parts.append(seed_rows(staged))
-    parts += [
-        extract_booleans(store, staged, wanted),
-        extract_datetimes(store, staged, offset_hours, keep_seconds, wanted),
-        extract_integers(store, staged, wanted),
-        extract_strings(store, staged, wanted),
-        extract_texts(store, staged, wanted),
-        resolve_references(store, staged, guid_suffix, wanted, hot_keys=hot_keys),
+    # Typed values are unioned first and filtered to the staged objects by one semi-join.
+    typed = [
+        extract_booleans(store, None, wanted),
+        extract_datetimes(store, None, offset_hours, keep_seconds, wanted),
+        extract_integers(store, None, wanted),
+        extract_strings(store, None, wanted),
+        extract_texts(store, None, wanted),
     ]
     if style == "approvals":
-        parts.append(extract_reference_keys(store, staged, wanted))
+        typed.append(extract_reference_keys(store, None, wanted))
+    values = typed[0]
+    for p in typed[1:]:
+        values = values.unionByName(p)
+    parts = [values.join(staged.select("ObjectKey"), "ObjectKey", "left_semi")]
+    parts.append(resolve_references(store, staged, guid_suffix, wanted, hot_keys=hot_keys))
+    if wanted is None or "ObjectKey" in wanted:
+        parts.append(seed_rows(staged))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -17,7 +17,7 @@ from nightjar.config import (
     ArchiveConfig,
 )
 from nightjar.functions.text import norm_text
-from nightjar.functions.xml import xml_first_value
+from nightjar.functions.xml import xml_first_values
 from nightjar.operators.skew import lookup_join
 from nightjar.operators.eav import (
     dictionary,
@@ -27,6 +27,7 @@ from nightjar.operators.eav import (
     terminal_condition,
 )
 from nightjar.schemas import REQUEST_DETAILS, REQUESTS_LOG
+from nightjar.session import materialize
 from nightjar.sources.store import Store
 
 REQUEST_PARAMETER = "RequestParameter"
@@ -96,11 +97,8 @@ def request_parameters(store: Store, staged: DataFrame | None) -> DataFrame:
 
 def xml_parameter_values(params: DataFrame) -> DataFrame:
     """``ObjectKey, Property, Value`` of each parameter fragment, NULL where a child is missing."""
-    return params.select(
-        "ObjectKey",
-        xml_first_value(F.col("ValueText"), PROPERTY_PATH, XML_TEXT_LIMIT).alias("Property"),
-        xml_first_value(F.col("ValueText"), VALUE_PATH, XML_TEXT_LIMIT).alias("Value"),
-    )
+    prop, value = xml_first_values(F.col("ValueText"), [PROPERTY_PATH, VALUE_PATH], XML_TEXT_LIMIT)
+    return params.select("ObjectKey", prop.alias("Property"), value.alias("Value"))
 
 
 def reference_guid_names(store: Store, name_key: int = DISPLAY_NAME_KEY) -> DataFrame:
@@ -146,7 +144,9 @@ def shred_request_details(store: Store, staged: DataFrame) -> DataFrame:
     attribute.  Repeated parameter rows give repeated detail rows.
     """
     params = request_parameters(store, staged)
-    shredded = xml_parameter_values(params).where(F.col("Property").isNotNull())
+    # Parse each fragment once; the filter below must not be pushed into the XPath evaluation.
+    parsed = materialize(xml_parameter_values(params))
+    shredded = parsed.where(F.col("Property").isNotNull())
     details = shredded.withColumn("DisplayName", F.lit(None).cast("string"))
     return resolve_detail_names(details, store).select(*REQUEST_DETAILS.fieldNames())
 

@@ -2,10 +2,18 @@
 
 In the workflow store a single service account creates about a third of all requests and one
 policy rule is referenced by almost every request.  A plain shuffle join sends every row of such
-a key to one task.  :func:`lookup_join` splits the work instead: the ``hot_keys`` most frequent
-keys of the large side are joined through a broadcast of *their* lookup rows only, whose size is
-bounded by ``hot_keys`` rows because the lookup side holds one row per key; all other keys
-(each of which holds less than 1/``hot_keys`` of the rows) go through an ordinary shuffle join.
+a key to one task.  :func:`lookup_join` salts the hot keys instead:
+
+1. the ``hot_keys`` most frequent keys of the large side are found with a partially aggregated
+   count (each task ships one count per distinct key) and a top-k, so at most ``hot_keys`` keys
+   are broadcast;
+2. rows of a hot key get a salt in ``[0, salts)`` from a hash of the row, so a retried task
+   puts every row in the same bucket again; all other rows get salt 0;
+3. the lookup rows of the hot keys are repeated once per salt (at most ``hot_keys * salts``
+   extra rows, because the lookup holds one row per key) and the join runs on (key, salt).
+
+Every key outside the top-k holds at most 1/(``hot_keys``+1) of the rows, and every hot key is
+spread over ``salts`` tasks.  Rows with a NULL key never enter the shuffle.
 """
 
 from __future__ import annotations
@@ -14,14 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_KEYS = 1000
+DEFAULT_SALTS = 32
 
 
 def hot_keys(facts: DataFrame, key: str, limit: int = DEFAULT_HOT_KEYS) -> DataFrame:
-    """The ``limit`` most frequent non-NULL values of ``key``: a one-column frame of at most ``limit`` rows.
-
-    Counting uses partial aggregation, so each task ships one count per distinct key.  Any key
-    left out holds at most 1/(limit+1) of the rows.
-    """
+    """The ``limit`` most frequent non-NULL values of ``key``: a one-column frame of at most ``limit`` rows."""
     counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     return counts.orderBy(F.col("_n").desc(), F.col(key)).limit(limit).select(F.col(key).alias("_hot_key"))
 
@@ -33,33 +38,38 @@ def lookup_join(
     lookup_key: str,
     how: str = "inner",
     limit: int = DEFAULT_HOT_KEYS,
+    salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
-    """Join ``facts`` to ``lookup`` on ``facts[key] == lookup[lookup_key]``, split by key frequency.
+    """Join ``facts`` to ``lookup`` on ``facts[key] == lookup[lookup_key]`` with hot keys salted.
 
     ``lookup`` must hold at most one row per ``lookup_key``; ``how`` is 'inner' or 'left'.
-    Rows with a NULL key never enter a shuffle.
     The output has the columns of ``facts`` followed by those of ``lookup`` except its key.
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
-    null_facts = facts.where(F.col(key).isNull())
-    facts = facts.where(F.col(key).isNotNull())
-    hot = F.broadcast(hot_keys(facts, key, limit))
     info_cols = [c for c in lookup.columns if c != lookup_key]
-    # At most `limit` lookup rows: one per hot key.
-    hot_lookup = lookup.join(hot, F.col(lookup_key) == F.col("_hot_key"), "left_semi")
-    hot_facts = facts.join(hot, F.col(key) == F.col("_hot_key"), "left_semi")
-    cold_facts = facts.join(hot, F.col(key) == F.col("_hot_key"), "left_anti")
-
-    def _join(side: DataFrame, info: DataFrame) -> DataFrame:
-        f = side.alias("_facts")
-        lk = info.withColumnRenamed(lookup_key, "_lookup_key").alias("_lookup")
-        joined = f.join(lk, F.col(f"_facts.{key}") == F.col("_lookup._lookup_key"), how)
-        return joined.select(*[F.col(f"_facts.{c}") for c in side.columns], *[F.col(f"_lookup.{c}") for c in info_cols])
+    present = facts.where(F.col(key).isNotNull())
+    # At most `limit` keys: a bounded broadcast.
+    hot = F.broadcast(hot_keys(present, key, limit).withColumn("_is_hot", F.lit(True)))
 
-    out = _join(hot_facts, F.broadcast(hot_lookup)).unionByName(_join(cold_facts, lookup))
+    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
+    salted = present.join(hot, F.col(key) == F.col("_hot_key"), "left").select(
+        *[F.col(c) for c in facts.columns],
+        F.when(F.col("_is_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int").alias("_salt"),
+    )
+    spread = lookup.join(hot, F.col(lookup_key) == F.col("_hot_key"), "left").select(
+        F.col(lookup_key).alias("_lookup_key"),
+        *[F.col(c) for c in info_cols],
+        F.explode(
+            F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+        ).alias("_lookup_salt"),
+    )
+    cond = (F.col(key) == F.col("_lookup_key")) & (F.col("_salt") == F.col("_lookup_salt"))
+    out = salted.join(spread, cond, how).select(*[F.col(c) for c in facts.columns], *[F.col(c) for c in info_cols])
     if how == "left":
-        # NULL keys match nothing; keeping them out of the shuffle avoids one task holding them all.
         types = {f.name: f.dataType for f in lookup.schema.fields}
-        out = out.unionByName(null_facts.select(*facts.columns, *[F.lit(None).cast(types[c]).alias(c) for c in info_cols]))
+        nulls = facts.where(F.col(key).isNull()).select(
+            *facts.columns, *[F.lit(None).cast(types[c]).alias(c) for c in info_cols]
+        )
+        out = out.unionByName(nulls)
     return out

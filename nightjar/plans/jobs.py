@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar.config import ArchiveConfig
+from nightjar.operators.approvals import approval_values, fill_approval_columns
+from nightjar.operators.eav import staged_objects
 from nightjar.operators.requests import backfill_object_id
 from nightjar.operators.totals import daily_totals
 from nightjar.plans.logs import approvals_log, new_request_rows, request_details
@@ -90,3 +92,16 @@ def run_archive_cycle(
     """Read the store under ``store_path`` and run :func:`archive_cycle` against ``archive_root``."""
     cfg = ArchiveConfig(offset_hours=offset_hours, as_of=as_of, days_back=days_back)
     return archive_cycle(read_store(spark, store_path), ArchiveTables(spark, archive_root), cfg)
+
+
+def refresh_approvals(
+    store: Store, archive: ArchiveTables, cfg: ArchiveConfig = ArchiveConfig(), columns=None
+) -> None:
+    """Update logged responses from the store without registering new ones.
+
+    Only the listed ``columns`` are refreshed; every row of the log is kept.
+    """
+    log = archive.read("approvals_log")
+    staged = staged_objects(store, cfg.approval_types, None, cfg.display_name_key)
+    values = approval_values(store, staged.join(log.select("ObjectKey"), "ObjectKey", "left_semi"), cfg)
+    archive.replace("approvals_log", fill_approval_columns(log, values, None, columns))

@@ -29,3 +29,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and return a DataFrame that reads it back.
+
+    Used where an expensive intermediate (parsed XML, the staged keys of a run) feeds several
+    branches of a plan: it is computed once, and a lost executor re-reads it instead of
+    recomputing its whole lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
