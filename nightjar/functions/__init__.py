@@ -9,7 +9,7 @@ from nightjar.functions.time import (
     reporting_date,
     truncate_to_minute,
 )
-from nightjar.functions.xml import xml_first_value, xml_first_values, xml_has
+from nightjar.functions.xml import xml_first_value, xml_first_values, xml_has, xml_parts
 
 __all__ = [
     "bool_to_text",
@@ -26,4 +26,5 @@ __all__ = [
     "xml_first_value",
     "xml_first_values",
     "xml_has",
+    "xml_parts",
 ]

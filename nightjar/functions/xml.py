@@ -29,15 +29,26 @@ def xml_first_value(xml: Column, path: str, limit: int = XML_TEXT_LIMIT) -> Colu
     return F.when(xml_has(xml, path), F.substring(first, 1, limit))
 
 
-def xml_first_values(xml: Column, paths: Sequence[str], limit: int = XML_TEXT_LIMIT) -> list[Column]:
-    """:func:`xml_first_value` for several paths while parsing the fragment only once.
+def xml_parts(xml: Column, paths: Sequence[str]) -> tuple[list[Column], list[Column]]:
+    """Node counts and first-node texts (uncut) of several paths, from one parse of the fragment.
 
-    One XPath expression returns the node count and the first node's text of every path; the
-    parts are then split apart.
+    Counts are NULL for NULL or empty input.
     """
     n = len(paths)
     expr = "concat(" + ", ".join(
         [f"count({p}), '{_SEP}'" for p in paths] + [f"string({p}), '{_SEP}'" for p in paths]
     ) + ")"
     parts = F.split(F.xpath_string(xml, F.lit(expr)), _SEP, 2 * n + 1)
-    return [F.when(parts[i] != F.lit("0"), F.substring(parts[n + i], 1, limit)) for i in range(n)]
+    counts = [parts[i].cast("int") for i in range(n)]
+    texts = [parts[n + i] for i in range(n)]
+    return counts, texts
+
+
+def xml_first_values(xml: Column, paths: Sequence[str], limit: int = XML_TEXT_LIMIT) -> list[Column]:
+    """:func:`xml_first_value` for several paths while parsing the fragment only once.
+
+    One XPath expression returns the node count and the first node's text of every path; the
+    parts are then split apart.
+    """
+    counts, texts = xml_parts(xml, paths)
+    return [F.when(c > 0, F.substring(t, 1, limit)) for c, t in zip(counts, texts)]
