@@ -53,3 +53,20 @@ def day_range(ts: Column, day: dt.date) -> Column:
     return (ts >= F.lit(start).cast("timestamp_ntz")) & (
         ts < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz")
     )
+
+
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def ntz_to_instant(ts: Column) -> Column:
+    """A UTC wall-clock TIMESTAMP_NTZ as the TIMESTAMP of the same instant.
+
+    Streaming watermarks and windows need TIMESTAMP; going through epoch microseconds keeps the
+    conversion independent of the session time zone.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts))
+
+
+def instant_to_ntz(ts: Column) -> Column:
+    """The inverse of :func:`ntz_to_instant`: a TIMESTAMP as UTC wall clock without a zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(_EPOCH).cast("timestamp_ntz"))

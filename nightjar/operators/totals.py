@@ -115,6 +115,50 @@ def daily_totals(
     return out.select(*[F.col(f.name).cast(f.dataType) for f in DAILY_TOTALS.fields])
 
 
+def _per_day(
+    requests_log: DataFrame, approvals_log: DataFrame, names: Iterable[str], edges: Iterable[int]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per-day request counts, response counts and latency buckets (days of the responses)."""
+    req_days = requests_log.where(F.col("RequestTime").isNotNull()).groupBy(F.to_date("RequestTime").alias("Date")).agg(
+        F.count(F.lit(1)).alias("AllRequests"),
+        F.count_if(is_user_request(F.col("RequestorName"), names)).alias("UserRequests"),
+    )
+    timed = approvals_log.where(F.col("ApprovalTime").isNotNull())
+    app_days = timed.groupBy(F.to_date("ApprovalTime").alias("Date")).agg(F.count(F.lit(1)).alias("Approvals"))
+    req = requests_log.select(F.col("ObjectKey").alias("Request"), "RequestTime").where(F.col("RequestTime").isNotNull())
+    pairs = timed.select("Request", "ApprovalTime").join(req, "Request", "inner")
+    hours = hour_boundary_diff(F.col("RequestTime"), F.col("ApprovalTime"))
+    lat_days = pairs.groupBy(F.to_date("ApprovalTime").alias("Date")).agg(*_bucket_counts(hours, edges))
+    return req_days, app_days, lat_days
+
+
+def _on_calendar(calendar: DataFrame, parts: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
+    out = calendar
+    for p in parts:
+        out = out.join(p, "Date", "left")
+    return out.select(
+        *[
+            F.col("Date") if f.name == "Date" else F.coalesce(F.col(f.name), F.lit(0)).cast(f.dataType).alias(f.name)
+            for f in DAILY_TOTALS.fields
+        ]
+    )
+
+
+def daily_totals_for_days(
+    requests_log: DataFrame,
+    approvals_log: DataFrame,
+    days: DataFrame,
+    names: Iterable[str] = SERVICE_ACCOUNTS,
+    edges: Iterable[int] = LATENCY_EDGES,
+) -> DataFrame:
+    """Totals rows for the dates in ``days`` (column ``Date``), reading only rows of those days."""
+    req = requests_log.join(days, F.to_date(requests_log["RequestTime"]) == days["Date"], "left_semi")
+    app = approvals_log.join(days, F.to_date(approvals_log["ApprovalTime"]) == days["Date"], "left_semi")
+    req_days, app_days, _ = _per_day(req, app, names, edges)
+    _, _, lat_days = _per_day(requests_log, app, names, edges)
+    return _on_calendar(days.select("Date").distinct(), (req_days, app_days, lat_days))
+
+
 def daily_totals_range(
     spark: SparkSession,
     requests_log: DataFrame,
@@ -127,20 +171,11 @@ def daily_totals_range(
     """Every day from ``first`` to ``last`` in one pass; quiet days give zeros.
 
     Without bounds, the range spans the smallest to the largest day of any RequestTime or
-    ApprovalTime.  Days come from a generated calendar, joined by Date to per-day aggregates.
+    ApprovalTime.  Days come from a generated calendar, joined by Date to per-day aggregates,
+    which hold one row per day whatever the volume.
     """
-    req_days = requests_log.where(F.col("RequestTime").isNotNull()).groupBy(F.to_date("RequestTime").alias("Date")).agg(
-        F.count(F.lit(1)).alias("AllRequests"),
-        F.count_if(is_user_request(F.col("RequestorName"), names)).alias("UserRequests"),
-    )
-    app_days = approvals_log.where(F.col("ApprovalTime").isNotNull()).groupBy(F.to_date("ApprovalTime").alias("Date")).agg(
-        F.count(F.lit(1)).alias("Approvals")
-    )
-    pairs = join_approvals_requests(approvals_log.where(F.col("ApprovalTime").isNotNull()), requests_log).where(
-        F.col("RequestTime").isNotNull()
-    )
-    hours = hour_boundary_diff(F.col("RequestTime"), F.col("ApprovalTime"))
-    lat_days = pairs.groupBy(F.to_date("ApprovalTime").alias("Date")).agg(*_bucket_counts(hours, edges))
+    parts = _per_day(requests_log, approvals_log, names, edges)
+    req_days, app_days, _ = parts
     if first is None or last is None:
         bounds = req_days.select("Date").unionByName(app_days.select("Date")).agg(
             F.min("Date").alias("first"), F.max("Date").alias("last")
@@ -154,10 +189,4 @@ def daily_totals_range(
         )
     else:
         calendar = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("Date"))
-    out = calendar.join(req_days, "Date", "left").join(app_days, "Date", "left").join(lat_days, "Date", "left")
-    return out.select(
-        *[
-            F.col("Date") if f.name == "Date" else F.coalesce(F.col(f.name), F.lit(0)).cast(f.dataType).alias(f.name)
-            for f in DAILY_TOTALS.fields
-        ]
-    )
+    return _on_calendar(calendar, parts)

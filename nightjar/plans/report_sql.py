@@ -1,6 +1,12 @@
 """DuckDB SQL stating what the profile and history reports return, used to test them."""
 
-from nightjar.plans.reference_sql import APPROVAL_RESPONSES, FINISHED_REQUESTS, LATENCY_HOURS, RESPONSE_REQUEST_PAIRS
+from nightjar.plans.reference_sql import (
+    APPROVAL_RESPONSES,
+    FINISHED_REQUESTS,
+    LATENCY_HOURS,
+    RESPONSE_REQUEST_PAIRS,
+    TOTALS_BY_DAY,
+)
 
 _FINAL = "('completed', 'failed', 'denied', 'postprocessingerror')"
 _SERVICE = (
@@ -274,3 +280,35 @@ SELECT start AS ObjectKey,
        CASE WHEN depth > (SELECT n FROM n) THEN NULL ELSE top END AS top_key
 FROM last
 """
+
+# Totals of every day that has a logged request or response.
+STREAMED_DAILY_TOTALS = f"""
+WITH t AS ({TOTALS_BY_DAY}) SELECT * FROM t WHERE AllRequests > 0 OR Approvals > 0
+"""
+
+# Distinct requests and creators per UTC hour of creation.
+HOURLY_REQUESTS = """
+WITH e AS (
+    SELECT DISTINCT ObjectKey, date_trunc('hour', ValueDateTime) AS window_start FROM value_datetime
+    WHERE AttributeKey = 40 AND ValueDateTime IS NOT NULL
+      AND ObjectKey IN (SELECT ObjectKey FROM objects WHERE ObjectTypeKey = 26)
+),
+c AS (SELECT ObjectKey, ValueReference AS Creator FROM value_reference WHERE AttributeKey = 20)
+SELECT e.window_start, count(DISTINCT e.ObjectKey) AS requests, count(DISTINCT c.Creator) AS requestors
+FROM e LEFT JOIN c ON c.ObjectKey = e.ObjectKey
+GROUP BY e.window_start
+"""
+
+# Sliding 24-hour response and rejection counts starting every hour.
+SLIDING_APPROVALS = """
+WITH r AS (SELECT ObjectKey FROM objects WHERE ObjectTypeKey = 3),
+e AS (SELECT ObjectKey, max(ValueDateTime) AS t FROM value_datetime
+      WHERE AttributeKey = 40 AND ObjectKey IN (SELECT ObjectKey FROM r) GROUP BY ObjectKey),
+d AS (SELECT ObjectKey, max(ValueString) AS d FROM value_string WHERE AttributeKey = 8 GROUP BY ObjectKey),
+w AS (SELECT e.ObjectKey, date_trunc('hour', e.t) - to_hours(i) AS window_start,
+             coalesce(lower(rtrim(d.d)) = 'rejected', false) AS rej
+      FROM e LEFT JOIN d ON d.ObjectKey = e.ObjectKey, range(0, 24) AS h(i) WHERE e.t IS NOT NULL)
+SELECT window_start, window_start + INTERVAL 24 HOUR AS window_end, count(*) AS responses,
+       count(*) FILTER (WHERE rej) AS rejected
+FROM w GROUP BY window_start
+"""

@@ -55,6 +55,21 @@ def read_table(spark: SparkSession, path: str, name: str, schema: StructType | N
     return spark.read.schema(declared).parquet(location)
 
 
+def stream_location(spark: SparkSession, path: str, name: str) -> str:
+    """Where a file stream finds table ``name``: its folder, or a pattern matching its single file.
+
+    A file stream watches a folder for new files; a table kept as one Parquet file is matched
+    by a one-file pattern instead.
+    """
+    location = f"{path.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(location)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return location
+    return f"{path.rstrip('/')}/{name}.parque[t]"
+
+
 def read_store(spark: SparkSession, path: str) -> Store:
     """Read the eight store tables under ``path`` (one Parquet file or folder per table)."""
     return Store(**{name: read_table(spark, path, name) for name in STORE_TABLES})
