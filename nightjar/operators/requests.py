@@ -136,18 +136,21 @@ def resolve_detail_names(details: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def shred_request_details(store: Store, staged: DataFrame) -> DataFrame:
+def shred_request_details(store: Store, staged: DataFrame, resolve: bool = True) -> DataFrame:
     """Detail rows of the staged requests' parameters that have a PropertyName child.
 
     Property and Value are the first PropertyName and Value texts (cut to 250 characters, Value
     NULL when absent); DisplayName names a referenced object when Property is a Reference
-    attribute.  Repeated parameter rows give repeated detail rows.
+    attribute.  Repeated parameter rows give repeated detail rows.  With ``resolve`` False the
+    names are left NULL for the caller to resolve together with other rows.
     """
     params = request_parameters(store, staged)
     # Parse each fragment once; the filter below must not be pushed into the XPath evaluation.
     parsed = materialize(xml_parameter_values(params))
     shredded = parsed.where(F.col("Property").isNotNull())
     details = shredded.withColumn("DisplayName", F.lit(None).cast("string"))
+    if not resolve:
+        return details.select(*REQUEST_DETAILS.fieldNames())
     return resolve_detail_names(details, store).select(*REQUEST_DETAILS.fieldNames())
 
 

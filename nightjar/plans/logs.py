@@ -19,7 +19,12 @@ from nightjar.operators.approvals import (
     response_keys,
 )
 from nightjar.operators.eav import staged_objects
-from nightjar.operators.requests import carry_over_names, request_log_rows, shred_request_details
+from nightjar.operators.requests import (
+    carry_over_names,
+    request_log_rows,
+    resolve_detail_names,
+    shred_request_details,
+)
 from nightjar.operators.totals import daily_totals
 from nightjar.schemas import APPROVALS_LOG, REQUEST_DETAILS, REQUESTS_LOG
 from nightjar.sources.store import Store
@@ -47,17 +52,19 @@ def request_details(
 ) -> DataFrame:
     """The details table after replacing the rows of every staged request.
 
-    Rows of requests that are not staged stay as they are.  A new row keeps an earlier
-    DisplayName of the same (ObjectKey, Property, Value) when the named object is gone.
+    Rows of requests that are not staged stay, and names are refreshed across the whole table:
+    a detail that names an object by GUID shows that object's current display name.  A row whose
+    object is gone keeps the name it had, matched by (ObjectKey, Property, Value).
     """
     staged = staged_requests(store, requests_log, cfg)
-    fresh = shred_request_details(store, staged)
+    fresh = shred_request_details(store, staged, resolve=old_details is None)
     if old_details is None:
         return fresh
     restaged_old = old_details.join(staged, "ObjectKey", "left_semi")
     fresh = carry_over_names(fresh, restaged_old)
     kept = old_details.join(staged, "ObjectKey", "left_anti")
-    return kept.unionByName(fresh.select(*REQUEST_DETAILS.fieldNames()))
+    merged = kept.unionByName(fresh.select(*REQUEST_DETAILS.fieldNames()))
+    return resolve_detail_names(merged, store).select(*REQUEST_DETAILS.fieldNames())
 
 
 def approvals_log(store: Store, old_log: DataFrame | None = None, cfg: ArchiveConfig = ArchiveConfig()) -> DataFrame:
