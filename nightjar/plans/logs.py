@@ -49,14 +49,17 @@ def request_details(
     requests_log: DataFrame | None = None,
     old_details: DataFrame | None = None,
     cfg: ArchiveConfig = ArchiveConfig(),
+    staged: DataFrame | None = None,
 ) -> DataFrame:
     """The details table after replacing the rows of every staged request.
 
+    ``staged`` overrides the requests to re-shred (by default: named requests not in the log).
+
     Rows of requests that are not staged stay, and names are refreshed across the whole table:
     a detail that names an object by GUID shows that object's current display name.  A row whose
     object is gone keeps the name it had, matched by (ObjectKey, Property, Value).
     """
-    staged = staged_requests(store, requests_log, cfg)
+    staged = staged if staged is not None else staged_requests(store, requests_log, cfg)
     fresh = shred_request_details(store, staged, resolve=old_details is None)
     if old_details is None:
         return fresh

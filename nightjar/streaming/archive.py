@@ -1,10 +1,11 @@
 """The archive run continuously over the store's tables read as append-only streams.
 
 Objects and value rows may arrive in any order and any split: a request whose final status or
-display name arrives in a later batch is archived in that batch.  Each micro-batch is landed
-once (see :mod:`nightjar.streaming.landing`) and the incremental archive jobs then run over
-everything landed so far.  The jobs skip logged requests and refresh responses, so a replayed
-batch writes nothing twice.
+display name arrives in a later batch is archived in that batch, and a logged request whose
+other values (or whose requestor's or target's names) arrive later is rewritten with them, so
+the log always equals a first run over everything received.  Each micro-batch is landed once
+(see :mod:`nightjar.streaming.landing`); only the requests it touches are recomputed and
+replaced by key.  Responses are refreshed on every batch.  A replayed batch writes nothing twice.
 """
 
 from __future__ import annotations
@@ -15,7 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from nightjar.config import ArchiveConfig
+from nightjar.operators.eav import staged_objects
+from nightjar.operators.requests import request_log_rows
 from nightjar.plans import jobs
+from nightjar.plans.logs import request_details
+from nightjar.session import materialize
 from nightjar.schemas import STORE_TABLES, VALUE_TABLES
 from nightjar.sources.archive import ArchiveTables
 from nightjar.sources.store import Store
@@ -73,6 +78,25 @@ def landed_store(landing: BatchLanding, attribute_defs: DataFrame) -> Store:
     return Store(attribute_defs=attribute_defs, **tables)
 
 
+def touched_requests(store: Store, arrived: DataFrame) -> DataFrame:
+    """Requests whose log row can change: those with new rows, and those referencing objects with new rows."""
+    referencing = store.value_reference.join(
+        arrived.select(F.col("ObjectKey").alias("ValueReference")), "ValueReference", "left_semi"
+    ).select("ObjectKey")
+    return arrived.unionByName(referencing).distinct()
+
+
+def refresh_requests(store: Store, archive: ArchiveTables, touched: DataFrame, cfg: ArchiveConfig) -> None:
+    """Recompute the log rows and details of the touched requests and replace theirs by key."""
+    touched = materialize(touched)
+    staged = staged_objects(store, [cfg.request_type], None, cfg.display_name_key).join(touched, "ObjectKey", "left_semi")
+    old_details = archive.read("request_details")
+    archive.replace("request_details", request_details(store, None, old_details, cfg, staged=staged))
+    old_log = archive.read("requests_log")
+    rows = request_log_rows(store, staged, cfg, cfg.terminal_statuses)
+    archive.replace("requests_log", old_log.join(touched, "ObjectKey", "left_anti").unionByName(rows))
+
+
 def start_archive_stream(
     spark: SparkSession,
     locations: dict[str, str],
@@ -90,7 +114,8 @@ def start_archive_stream(
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         landing.append_once(batch_id, batch.sortWithinPartitions("table"))
         store = landed_store(landing, attribute_defs)
-        jobs.archive_requests(store, archive, cfg)
+        arrived = landing.read().where(F.col("_batch") == F.lit(batch_id)).select("ObjectKey").distinct()
+        refresh_requests(store, archive, touched_requests(store, arrived), cfg)
         jobs.archive_approvals(store, archive, cfg)
 
     writer = (
