@@ -267,7 +267,8 @@ def resolve_references(
     info = store.objects.select(F.col("ObjectKey").alias("_ref"), "ObjectID").join(
         names.withColumnRenamed("ObjectKey", "_ref"), "_ref", "left"
     )
-    joined = lookup_join(refs, "ValueReference", info, "_ref", "inner", hot_keys)
+    # References of staged objects come out of a shuffle: compute them once for both passes.
+    joined = lookup_join(refs, "ValueReference", info, "_ref", "inner", hot_keys, reuse_facts=staged is not None)
     guid_ok = F.lit(True) if guid_bases is None else F.col("Name").isin(sorted(guid_bases))
     name_ok = F.lit(True) if name_bases is None else F.col("Name").isin(sorted(name_bases))
     guid_entry = F.when(guid_ok, F.array(F.struct(suffix_name(F.col("Name"), guid_suffix).alias("a"), F.col("ObjectID").alias("v"))))

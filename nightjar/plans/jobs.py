@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from nightjar.config import ArchiveConfig
 from nightjar.operators.approvals import approval_values, fill_approval_columns
 from nightjar.operators.eav import staged_objects
-from nightjar.operators.requests import backfill_object_id
+from nightjar.operators.requests import backfill_object_id, request_log_rows
 from nightjar.operators.totals import daily_totals
-from nightjar.plans.logs import approvals_log, new_request_rows, request_details
+from nightjar.plans.logs import approvals_log, request_details, staged_requests
+from nightjar.session import materialize
 from nightjar.sources.archive import ArchiveTables
 from nightjar.sources.store import Store, read_store
 
@@ -34,9 +35,11 @@ def archive_requests(store: Store, archive: ArchiveTables, cfg: ArchiveConfig =
     """Archive newly finished requests and refresh the details of every staged request."""
     log = archive.read("requests_log")
     old_details = archive.read("request_details")
+    # The run's requests feed both writes: compute them once.
+    staged = materialize(staged_requests(store, log, cfg))
     # Details first; malformed XML fails here, before anything is written.
-    archive.replace("request_details", request_details(store, log, old_details, cfg))
-    archive.append("requests_log", new_request_rows(store, log, cfg))
+    archive.replace("request_details", request_details(store, log, old_details, cfg, staged=staged))
+    archive.append("requests_log", request_log_rows(store, staged, cfg, cfg.terminal_statuses))
     # Rows written by earlier tools may lack their GUID; fill them across the whole log.
     current = archive.read("requests_log")
     if current.where(F.col("ObjectID").isNull()).limit(1).count():
