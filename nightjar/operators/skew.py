@@ -11,6 +11,7 @@ a key to one task.  :func:`lookup_join` salts the hot keys instead:
    puts every row in the same bucket again; all other rows get salt 0;
 3. the lookup rows of the hot keys are repeated once per salt (at most ``hot_keys * salts``
    extra rows, because the lookup holds one row per key) and the join runs on (key, salt).
+   The number of salts follows the session's parallelism, between 8 and 256.
 
 Every key outside the top-k holds at most 1/(``hot_keys``+1) of the rows, and every hot key is
 spread over ``salts`` tasks.  Rows with a NULL key never enter the shuffle.
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 from nightjar.session import materialize
 
 DEFAULT_HOT_KEYS = 1000
-DEFAULT_SALTS = 32
+# Bounds on the number of salts; between them it follows the session's parallelism.
+MIN_SALTS, MAX_SALTS = 8, 256
 
 
 def hot_keys(facts: DataFrame, key: str, limit: int = DEFAULT_HOT_KEYS) -> DataFrame:
@@ -40,7 +42,7 @@ def lookup_join(
     lookup_key: str,
     how: str = "inner",
     limit: int = DEFAULT_HOT_KEYS,
-    salts: int = DEFAULT_SALTS,
+    salts: int | None = None,
     reuse_facts: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` on ``facts[key] == lookup[lookup_key]`` with hot keys salted.
@@ -48,12 +50,15 @@ def lookup_join(
     ``lookup`` must hold at most one row per ``lookup_key``; ``how`` is 'inner' or 'left'.
     The output has the columns of ``facts`` followed by those of ``lookup`` except its key.
     ``facts`` is read twice (to count keys, then to join); with ``reuse_facts`` it is
-    checkpointed first, for inputs that are costly to compute.
+    checkpointed first, for inputs that are costly to compute.  ``salts`` defaults to the
+    session's parallelism within [8, 256], so a hot key spreads over as many tasks as run at once.
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
     if reuse_facts:
         facts = materialize(facts)
+    if salts is None:
+        salts = min(MAX_SALTS, max(MIN_SALTS, facts.sparkSession.sparkContext.defaultParallelism))
     info_cols = [c for c in lookup.columns if c != lookup_key]
     present = facts.where(F.col(key).isNotNull())
     # At most `limit` keys: a bounded broadcast.

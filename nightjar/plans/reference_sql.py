@@ -392,3 +392,32 @@ DAY_TOTALS = f"""
 WITH t AS ({TOTALS_BY_DAY})
 SELECT * FROM t WHERE Date = DATE '{REPORT_DAY}'
 """
+
+# Every value row of the store as text under its attribute name.
+STORE_AS_TEXT = """
+SELECT v.ObjectKey, a.Name AS Attribute, CASE WHEN v.ValueBoolean THEN '1' WHEN NOT v.ValueBoolean THEN '0' END AS Value
+FROM value_boolean v JOIN attribute_defs a ON a.Key = v.AttributeKey
+UNION ALL
+SELECT v.ObjectKey, a.Name, strftime(date_trunc('minute', v.ValueDateTime), '%Y-%m-%d %H:%M:%S')
+FROM value_datetime v JOIN attribute_defs a ON a.Key = v.AttributeKey
+UNION ALL
+SELECT v.ObjectKey, a.Name, CAST(v.ValueInteger AS VARCHAR) FROM value_integer v JOIN attribute_defs a ON a.Key = v.AttributeKey
+UNION ALL
+SELECT v.ObjectKey, a.Name, v.ValueString FROM value_string v JOIN attribute_defs a ON a.Key = v.AttributeKey
+UNION ALL
+SELECT v.ObjectKey, a.Name, v.ValueText FROM value_text v JOIN attribute_defs a ON a.Key = v.AttributeKey
+UNION ALL
+SELECT v.ObjectKey, a.Name, CAST(v.ValueReference AS VARCHAR) FROM value_reference v JOIN attribute_defs a ON a.Key = v.AttributeKey
+"""
+
+# Midnights between creation and commit of finished requests.
+COMMIT_DAYS = f"""
+WITH r AS ({FINISHED_REQUESTS}),
+t AS (
+    SELECT ObjectKey, max(CASE WHEN AttributeKey = 40 THEN ValueDateTime END) AS created,
+           max(CASE WHEN AttributeKey = 41 THEN ValueDateTime END) AS committed
+    FROM value_datetime WHERE AttributeKey IN (40, 41) GROUP BY ObjectKey
+)
+SELECT r.ObjectKey, t.created, t.committed, CAST(date_diff('day', t.created, t.committed) AS INTEGER) AS days
+FROM r JOIN t ON t.ObjectKey = r.ObjectKey
+"""

@@ -40,7 +40,7 @@ from nightjar.operators.totals import (
 from nightjar.plans import jobs
 from nightjar.plans.logs import first_run_logs
 from nightjar.schemas import APPROVALS_LOG
-from nightjar.session import scratch_folder
+from nightjar.session import materialize, scratch_folder
 from nightjar.sources.archive import ArchiveTables
 from nightjar.sources.store import read_store
 from nightjar.sources.store import scan_store as _scan_store
@@ -351,3 +351,67 @@ def request_history(spark: SparkSession, store_path: str, offset_hours: int = 0)
     """The request log a first run writes, planned without writing anything."""
     req, _ = _logs(spark, store_path, offset_hours)
     return req
+
+
+def stage_snapshot(spark: SparkSession, store_path: str, offset_hours: int = 0) -> DataFrame:
+    """The staging rows of a request run, written once to the checkpoint folder and read back.
+
+    Later steps of a run read this snapshot, so they all see the same rows even if the store
+    changes underneath.
+    """
+    store, staged = _staged(spark, store_path, (26,))
+    return materialize(eav.flatten_entities(store, staged, "requests", offset_hours))
+
+
+def cast_to_text(spark: SparkSession, store_path: str, offset_hours: int = 0) -> DataFrame:
+    """Every value row of the store in its text form under its attribute name.
+
+    Booleans become '1'/'0', integers and referenced keys decimal text, times
+    'yyyy-MM-dd HH:mm:ss' with seconds dropped; strings and texts stay as stored.
+    """
+    store = _store(spark, store_path)
+    parts = [
+        eav.extract_booleans(store, None),
+        eav.extract_datetimes(store, None, offset_hours),
+        eav.extract_integers(store, None),
+        eav.extract_strings(store, None),
+        eav.extract_texts(store, None),
+        eav.extract_reference_keys(store, None),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def day_boundary_diff(spark: SparkSession, store_path: str) -> DataFrame:
+    """Midnights crossed between each finished request's creation and its commit (UTC as stored)."""
+    store = _store(spark, store_path)
+    req, _ = _logs(spark, store_path)
+    created = eav.attribute_key(store, "CreatedTime")
+    committed = eav.attribute_key(store, "CommittedTime")
+    times = (
+        store.value_datetime.where(F.col("AttributeKey").isin([created, committed]))
+        .groupBy("ObjectKey")
+        .agg(
+            F.max(F.when(F.col("AttributeKey") == created, F.col("ValueDateTime"))).alias("created"),
+            F.max(F.when(F.col("AttributeKey") == committed, F.col("ValueDateTime"))).alias("committed"),
+        )
+    )
+    return req.select("ObjectKey").join(times, "ObjectKey", "inner").select(
+        "ObjectKey", "created", "committed", F.datediff(F.to_date("committed"), F.to_date("created")).alias("days")
+    )
+
+
+def scan_archive(spark: SparkSession, store_path: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Run the nightly cycle on a fresh archive and read each of its four tables back: row counts."""
+    archive = _fresh_archive(spark, "archive")
+    jobs.archive_cycle(_store(spark, store_path), archive, ArchiveConfig(as_of=as_of))
+    counts = [
+        archive.read(t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
+        for t in ("requests_log", "request_details", "approvals_log", "daily_totals")
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

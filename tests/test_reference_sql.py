@@ -45,6 +45,9 @@ CASES = {
     "daily_totals": (reports.daily_totals, sql.DAY_TOTALS),
     "daily_totals_range": (reports.daily_totals_range, sql.TOTALS_BY_DAY),
     "archive_cycle": (reports.archive_cycle, sql.DAY_TOTALS),
+    "stage_snapshot": (reports.stage_snapshot, sql.REQUEST_LONG_ROWS),
+    "cast_to_text": (reports.cast_to_text, sql.STORE_AS_TEXT),
+    "day_boundary_diff": (reports.day_boundary_diff, sql.COMMIT_DAYS),
 }
 
 
