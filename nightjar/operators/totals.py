@@ -105,14 +105,34 @@ def daily_totals(
 ) -> DataFrame:
     """One row of the day's seven counters; a quiet day gives zeros.
 
-    The three parts are single-row aggregates keyed by the same literal Date, so they combine
-    with an equi-join on Date.
+    The day's requests, its responses and its linked (response, request) pairs are tagged and
+    unioned, and one global aggregation counts them all: one pass, no join between the parts.
     """
-    reqs = count_requests(requests_log, day, names)
-    apps = count_approvals(approvals_log, day)
-    lat = count_latencies(approvals_log, requests_log, day, edges)
-    out = reqs.join(apps, "Date").join(lat, "Date")
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in DAILY_TOTALS.fields])
+    day_requests = filter_days_back(requests_log, "RequestTime", day)
+    day_approvals = filter_days_back(approvals_log, "ApprovalTime", day)
+    pairs = join_approvals_requests(day_approvals, requests_log).where(F.col("RequestTime").isNotNull())
+    no_hours = F.lit(None).cast("bigint")
+    tagged = (
+        day_requests.select(
+            F.lit("request").alias("_kind"), is_user_request(F.col("RequestorName"), names).alias("_user"), no_hours.alias("_h")
+        )
+        .unionByName(day_approvals.select(F.lit("approval").alias("_kind"), F.lit(False).alias("_user"), no_hours.alias("_h")))
+        .unionByName(
+            pairs.select(
+                F.lit("pair").alias("_kind"), F.lit(False).alias("_user"),
+                hour_boundary_diff(F.col("RequestTime"), F.col("ApprovalTime")).alias("_h"),
+            )
+        )
+    )
+    kind = F.col("_kind")
+    hours = F.when(kind == F.lit("pair"), F.col("_h"))
+    out = tagged.agg(
+        F.count_if(kind == F.lit("request")).alias("AllRequests"),
+        F.count_if((kind == F.lit("request")) & F.col("_user")).alias("UserRequests"),
+        F.count_if(kind == F.lit("approval")).alias("Approvals"),
+        *_bucket_counts(hours, edges),
+    )
+    return out.select(*[(F.lit(day) if f.name == "Date" else F.col(f.name)).cast(f.dataType).alias(f.name) for f in DAILY_TOTALS.fields])
 
 
 def _per_day(
