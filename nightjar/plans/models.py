@@ -76,8 +76,8 @@ def fit_and_score(features: DataFrame) -> DataFrame:
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL])
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
     model = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01)
-    pipeline = Pipeline(stages=[*indexers, encoder, assembler, model]).fit(features.where(F.col("split") == "train"))
-    scored = pipeline.transform(features)
+    fitted = Pipeline(stages=[*indexers, encoder, assembler, model]).fit(features.where(F.col("split") == "train"))
+    scored = fitted.transform(features)
     return scored.select(
         "ResponseKey", "Request", "ApprovalTime", F.col("label").cast("int").alias("rejected"),
         vector_to_array(F.col("probability"))[1].alias("score"), "split",

@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the profile and history reports return, used to test them."""
 
-from nightjar.plans.reference_sql import (
+from nightjar.plans.store_sql import (
     APPROVAL_RESPONSES,
     FINISHED_REQUESTS,
     LATENCY_HOURS,

@@ -5,12 +5,6 @@ Each constant is plain SQL over views named after the store tables.  Constants e
 archive, with stored times unshifted.
 """
 
-# Named objects and the largest display name of each object.
-NAMES_CTE = """
-named AS (SELECT DISTINCT ObjectKey FROM value_string WHERE AttributeKey = 66),
-names AS (SELECT ObjectKey, max(ValueString) AS dname FROM value_string WHERE AttributeKey = 66 GROUP BY ObjectKey)
-"""
-
 # Finished, named requests as flat log rows.
 FINISHED_REQUESTS = """
 WITH named AS (

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import data_dir
 from helpers import assert_same_rows, duck
-from nightjar.plans import reference_sql as sql
+from nightjar.plans import store_sql as sql
 from nightjar.plans import reports
 
 CASES = {

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from conftest import data_dir
 from helpers import assert_same_rows, duck
-from nightjar.plans import reference_sql, report_sql, stream_reports
+from nightjar.plans import report_sql, store_sql, stream_reports
 from nightjar.schemas import STORE_TABLES
 
 
@@ -33,7 +33,7 @@ def test_stream_archive_cycle_in_batches(spark, tmp_path):
     source = data_dir("sf0.001")
     split = _split_store(spark, source, str(tmp_path / "store"))
     got = stream_reports.stream_archive_cycle(spark, split, max_files_per_trigger=2)
-    assert_same_rows(got, duck(source), reference_sql.FINISHED_REQUESTS)
+    assert_same_rows(got, duck(source), store_sql.FINISHED_REQUESTS)
 
 
 def test_stream_windows_in_batches(spark, tmp_path):
