@@ -6,6 +6,8 @@ from nightjar.functions.time import (
     hour_boundary_diff,
     local_time,
     local_time_text,
+    ntz_literal,
+    ntz_micros,
     reporting_date,
     truncate_to_minute,
 )
@@ -21,6 +23,8 @@ __all__ = [
     "hour_boundary_diff",
     "local_time",
     "local_time_text",
+    "ntz_literal",
+    "ntz_micros",
     "reporting_date",
     "truncate_to_minute",
     "xml_first_value",

@@ -14,6 +14,17 @@ from pyspark.sql import functions as F
 TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+def ntz_literal(value: dt.datetime | dt.date) -> Column:
+    """A TIMESTAMP_NTZ literal with exactly these wall-clock fields.
+
+    ``F.lit`` of a Python datetime goes through the driver's local zone and the session zone;
+    text cast to TIMESTAMP_NTZ goes through neither.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def truncate_to_minute(ts: Column) -> Column:
     """Set seconds and fractions to zero (``date_trunc`` would go through the session zone)."""
     return F.make_timestamp_ntz(
@@ -50,9 +61,7 @@ def reporting_date(as_of: dt.date, days_back: int = 1) -> dt.date:
 def day_range(ts: Column, day: dt.date) -> Column:
     """``day 00:00 <= ts < next day 00:00`` as literal bounds, so the filter reaches the Parquet scan."""
     start = dt.datetime.combine(day, dt.time())
-    return (ts >= F.lit(start).cast("timestamp_ntz")) & (
-        ts < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz")
-    )
+    return (ts >= ntz_literal(start)) & (ts < ntz_literal(start + dt.timedelta(days=1)))
 
 
 _EPOCH = dt.datetime(1970, 1, 1)
@@ -64,9 +73,14 @@ def ntz_to_instant(ts: Column) -> Column:
     Streaming watermarks and windows need TIMESTAMP; going through epoch microseconds keeps the
     conversion independent of the session time zone.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts))
+    return F.timestamp_micros(ntz_micros(ts))
 
 
 def instant_to_ntz(ts: Column) -> Column:
     """The inverse of :func:`ntz_to_instant`: a TIMESTAMP as UTC wall clock without a zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), ntz_literal(_EPOCH))
+
+
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 wall clock to ``ts``, whatever the session zone."""
+    return F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH), ts)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from nightjar.config import SERVICE_ACCOUNTS, ArchiveConfig
 from nightjar.functions.text import norm_in, norm_text
+from nightjar.functions.time import ntz_literal
 from nightjar.operators.eav import attribute_key, display_name_rows, filter_object_type, staged_objects
 from nightjar.operators.ordering import sequence_within, sessions, top_k_per_group
 from nightjar.operators.totals import approval_latency_hours, is_user_request, join_approvals_requests
@@ -180,7 +181,7 @@ def pending_requests_aging(
         .groupBy(F.col("ValueReference").alias("ObjectKey"))
         .agg(F.countDistinct("ObjectKey").alias("approvals"))
     )
-    as_of_ts = F.lit(as_of).cast("timestamp_ntz")
+    as_of_ts = ntz_literal(as_of)
     return (
         pending.join(status, "ObjectKey", "left")
         .join(created, "ObjectKey", "left")

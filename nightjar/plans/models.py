@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from nightjar.config import SERVICE_ACCOUNTS, ArchiveConfig
 from nightjar.functions.text import norm_text
+from nightjar.functions.time import ntz_micros
 from nightjar.operators.eav import attribute_key
 from nightjar.operators.totals import is_user_request
 from nightjar.plans.logs import first_run_logs
@@ -60,13 +61,13 @@ def rejection_features(store: Store, requests_log: DataFrame, approvals_log: Dat
 
 def time_split(features: DataFrame, train_share: float = 0.8) -> DataFrame:
     """Adds ``split``: 'train' for responses before the ``train_share`` quantile of time, else 'test'."""
-    cut = features.select(F.unix_micros(F.col("ApprovalTime").cast("timestamp")).alias("_t")).approxQuantile(
+    cut = features.select(ntz_micros(F.col("ApprovalTime")).alias("_t")).approxQuantile(
         "_t", [train_share], 0.001
     )
     cutoff = cut[0] if cut else 0
     return features.withColumn(
         "split",
-        F.when(F.unix_micros(F.col("ApprovalTime").cast("timestamp")) < F.lit(cutoff), F.lit("train")).otherwise(F.lit("test")),
+        F.when(ntz_micros(F.col("ApprovalTime")) < F.lit(cutoff), F.lit("train")).otherwise(F.lit("test")),
     )
 
 

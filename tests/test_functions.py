@@ -85,3 +85,20 @@ def test_text_forms(spark):
     df = spark.createDataFrame([(True, " Completed"), (False, "completed  "), (None, None)], "b boolean, s string")
     out = df.select(bool_to_text(F.col("b")), norm_in(F.col("s"), ["Completed"])).collect()
     assert [tuple(r) for r in out] == [("1", False), ("0", True), (None, None)]
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_day_filter_ignores_session_zone(spark, zone):
+    from nightjar.functions import day_range
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2025, 3, 10, 23, 59),), (dt.datetime(2025, 3, 11, 0, 0),), (dt.datetime(2025, 3, 11, 23, 59),),
+         (dt.datetime(2025, 3, 12, 0, 0),)],
+        "t timestamp_ntz",
+    )
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = sorted(r.t for r in df.where(day_range(F.col("t"), dt.date(2025, 3, 11))).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [dt.datetime(2025, 3, 11, 0, 0), dt.datetime(2025, 3, 11, 23, 59)]
