@@ -415,3 +415,34 @@ t AS (
 SELECT r.ObjectKey, t.created, t.committed, CAST(date_diff('day', t.created, t.committed) AS INTEGER) AS days
 FROM r JOIN t ON t.ObjectKey = r.ObjectKey
 """
+
+
+def _scan_value_table(table: str, data_type: str) -> str:
+    return f"""SELECT '{table}' AS table_name, count(*) AS rows_read,
+       count(*) FILTER (WHERE a.DataType IS NULL OR a.DataType <> '{data_type}'
+                        OR v.ObjectKey NOT IN (SELECT ObjectKey FROM objects WHERE ObjectKey IS NOT NULL)) AS rows_bad
+FROM {table} v LEFT JOIN attribute_defs a ON a.Key = v.AttributeKey"""
+
+
+def _scan_keyed(table: str, key: str) -> str:
+    return f"""SELECT '{table}' AS table_name, count(*) AS rows_read,
+       count(*) FILTER (WHERE {key} IS NULL OR {key} IN (SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) > 1))
+         AS rows_bad
+FROM {table}"""
+
+
+# Rows read, quarantined and kept per store table.
+STORE_SCAN = "SELECT table_name, rows_read, rows_bad, rows_read - rows_bad AS rows_kept FROM (" + "\nUNION ALL\n".join(
+    [_scan_keyed("objects", "ObjectKey"), _scan_keyed("attribute_defs", "Key")]
+    + [
+        _scan_value_table(t, d)
+        for t, d in (
+            ("value_string", "String"),
+            ("value_reference", "Reference"),
+            ("value_datetime", "DateTime"),
+            ("value_text", "Text"),
+            ("value_boolean", "Boolean"),
+            ("value_integer", "Integer"),
+        )
+    ]
+) + ")"
