@@ -279,3 +279,25 @@ def requestor_sessions(spark: SparkSession, store_path: str, gap_minutes: int =
     events = creator.join(created, "ObjectKey").where(F.col("Creator").isNotNull() & F.col("_t").isNotNull())
     out = sessions(events, "Creator", "_t", gap_minutes * 60)
     return out.select("Creator", "session_start", "session_end", F.col("events").alias("requests"))
+
+
+def policy_approval_latency(spark: SparkSession, store_path: str) -> DataFrame:
+    """Per management policy rule: linked responses to its requests by latency bucket.
+
+    Each linked response counts once for every distinct policy rule its request references.
+    The join is on the request key (a few rules per request); the count per rule is combined
+    map-side, so a rule referenced by almost every request stays cheap.
+    """
+    store, req, app = _logs(spark, store_path)
+    latency = approval_latency_hours(join_approvals_requests(app, req))
+    pairs = latency.select(F.col("Request").alias("_request"), "Hours", "Bucket").join(
+        _policy_pairs(store), "_request", "inner"
+    )
+    return pairs.groupBy("policy_key").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count_if(F.col("Bucket") == "le12").alias("le12"),
+        F.count_if(F.col("Bucket") == "12to24").alias("h12to24"),
+        F.count_if(F.col("Bucket") == "24to48").alias("h24to48"),
+        F.count_if(F.col("Bucket") == "gt48").alias("gt48"),
+        F.avg("Hours").alias("avg_hours"),
+    )

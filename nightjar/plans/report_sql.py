@@ -312,3 +312,15 @@ SELECT window_start, window_start + INTERVAL 24 HOUR AS window_end, count(*) AS
        count(*) FILTER (WHERE rej) AS rejected
 FROM w GROUP BY window_start
 """
+
+# Latency buckets of linked responses per management policy rule.
+POLICY_LATENCY = f"""
+WITH l AS ({LATENCY_HOURS}),
+p AS (SELECT DISTINCT ObjectKey, ValueReference AS policy_key FROM value_reference WHERE AttributeKey = 25)
+SELECT p.policy_key, count(*) AS responses,
+       count(*) FILTER (WHERE l.Bucket = 'le12') AS le12, count(*) FILTER (WHERE l.Bucket = '12to24') AS h12to24,
+       count(*) FILTER (WHERE l.Bucket = '24to48') AS h24to48, count(*) FILTER (WHERE l.Bucket = 'gt48') AS gt48,
+       avg(l.Hours) AS avg_hours
+FROM l JOIN p ON p.ObjectKey = l.Request
+GROUP BY p.policy_key
+"""
