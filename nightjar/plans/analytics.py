@@ -1,7 +1,8 @@
 """Reports on the archived history: durations, workloads, volumes, rankings and change trails.
 
-Inputs are the logs a first run writes (planned, not written), joined to the store where a
-report needs more than the logs hold.  Per-group orderings use the chunked operators of
+Inputs are the two logs, joined to the store where a report needs more than the logs hold.
+With ``archive_root`` a report reads the logs the nightly job wrote; without it, it plans the
+logs a first run would write.  Per-group orderings use the chunked operators of
 :mod:`nightjar.operators.ordering`, so a requestor or target that holds a large share of the
 rows does not end up in a single task.
 """
@@ -20,11 +21,18 @@ from nightjar.operators.eav import attribute_key, display_name_rows, filter_obje
 from nightjar.operators.ordering import sequence_within, sessions, top_k_per_group
 from nightjar.operators.totals import approval_latency_hours, is_user_request, join_approvals_requests
 from nightjar.plans.logs import first_run_logs, request_details
+from nightjar.sources.archive import ArchiveTables
 from nightjar.sources.store import Store, read_store
 
 
-def _logs(spark: SparkSession, store_path: str) -> tuple[Store, DataFrame, DataFrame]:
+def _logs(
+    spark: SparkSession, store_path: str, archive_root: str | None = None
+) -> tuple[Store, DataFrame, DataFrame]:
+    """The store and the two logs: read from ``archive_root`` when given, else planned as a first run."""
     store = read_store(spark, store_path)
+    if archive_root is not None:
+        archive = ArchiveTables(spark, archive_root)
+        return store, archive.read("requests_log"), archive.read("approvals_log")
     req, app = first_run_logs(store, ArchiveConfig())
     return store, req, app
 
@@ -77,9 +85,9 @@ def group_membership_snapshot(spark: SparkSession, store_path: str) -> DataFrame
     )
 
 
-def request_lifecycle_durations(spark: SparkSession, store_path: str) -> DataFrame:
+def request_lifecycle_durations(spark: SparkSession, store_path: str, archive_root: str | None = None) -> DataFrame:
     """Minutes from creation to commit of archived requests, per operation and final status."""
-    store, req, _ = _logs(spark, store_path)
+    store, req, _ = _logs(spark, store_path, archive_root)
     created = _latest_time(store, "CreatedTime", "_created")
     committed = _latest_time(store, "CommittedTime", "_committed")
     timed = req.select("ObjectKey", "Operation", "RequestStatus").join(created, "ObjectKey", "left").join(
@@ -98,9 +106,9 @@ def request_lifecycle_durations(spark: SparkSession, store_path: str) -> DataFra
     )
 
 
-def approval_latency_by_approver(spark: SparkSession, store_path: str) -> DataFrame:
+def approval_latency_by_approver(spark: SparkSession, store_path: str, archive_root: str | None = None) -> DataFrame:
     """Per approver: linked responses, rejections and latency in hour boundaries."""
-    _, req, app = _logs(spark, store_path)
+    _, req, app = _logs(spark, store_path, archive_root)
     latency = approval_latency_hours(join_approvals_requests(app, req))
     rows = latency.join(
         app.select(F.col("ObjectKey").alias("ResponseKey"), "Approver", "ApproverName", "Decision"), "ResponseKey"
@@ -115,9 +123,9 @@ def approval_latency_by_approver(spark: SparkSession, store_path: str) -> DataFr
     )
 
 
-def approver_workload_daily(spark: SparkSession, store_path: str) -> DataFrame:
+def approver_workload_daily(spark: SparkSession, store_path: str, archive_root: str | None = None) -> DataFrame:
     """Responses per approver and day, split into approved, rejected and other."""
-    _, _, app = _logs(spark, store_path)
+    _, _, app = _logs(spark, store_path, archive_root)
     decision = norm_text(F.col("Decision"))
     approved = F.coalesce(decision == F.lit("approved"), F.lit(False))
     rejected = F.coalesce(decision == F.lit("rejected"), F.lit(False))
@@ -133,9 +141,11 @@ def approver_workload_daily(spark: SparkSession, store_path: str) -> DataFrame:
     )
 
 
-def request_volume_by_status_daily(spark: SparkSession, store_path: str, names=SERVICE_ACCOUNTS) -> DataFrame:
+def request_volume_by_status_daily(
+    spark: SparkSession, store_path: str, archive_root: str | None = None, names=SERVICE_ACCOUNTS
+) -> DataFrame:
     """Archived requests per day, final status and operation, with the share made by people."""
-    _, req, _ = _logs(spark, store_path)
+    _, req, _ = _logs(spark, store_path, archive_root)
     return (
         req.where(F.col("RequestTime").isNotNull())
         .groupBy(
@@ -148,9 +158,11 @@ def request_volume_by_status_daily(spark: SparkSession, store_path: str, names=S
     )
 
 
-def top_requestors_monthly(spark: SparkSession, store_path: str, k: int = 10) -> DataFrame:
+def top_requestors_monthly(
+    spark: SparkSession, store_path: str, archive_root: str | None = None, k: int = 10
+) -> DataFrame:
     """The ``k`` requestors with the most archived requests in each calendar month."""
-    _, req, _ = _logs(spark, store_path)
+    _, req, _ = _logs(spark, store_path, archive_root)
     per_requestor = (
         req.where(F.col("RequestTime").isNotNull() & F.col("Requestor").isNotNull())
         .groupBy(F.trunc(F.to_date("RequestTime"), "month").alias("month"), "Requestor")
@@ -196,9 +208,11 @@ def pending_requests_aging(
     )
 
 
-def approval_sla_breaches(spark: SparkSession, store_path: str, limit_hours: int = 48) -> DataFrame:
+def approval_sla_breaches(
+    spark: SparkSession, store_path: str, archive_root: str | None = None, limit_hours: int = 48
+) -> DataFrame:
     """Archived responses that took more than ``limit_hours`` hour boundaries, with both parties."""
-    _, req, app = _logs(spark, store_path)
+    _, req, app = _logs(spark, store_path, archive_root)
     pairs = join_approvals_requests(app, req)
     latency = approval_latency_hours(pairs).where(F.col("Hours") > limit_hours).select("ResponseKey", "Hours")
     return pairs.join(latency, "ResponseKey").select(
@@ -206,9 +220,9 @@ def approval_sla_breaches(spark: SparkSession, store_path: str, limit_hours: int
     )
 
 
-def target_change_history(spark: SparkSession, store_path: str) -> DataFrame:
+def target_change_history(spark: SparkSession, store_path: str, archive_root: str | None = None) -> DataFrame:
     """Each changed object's archived requests in time order, with the previous one and the gap."""
-    _, req, _ = _logs(spark, store_path)
+    _, req, _ = _logs(spark, store_path, archive_root)
     rows = req.where(F.col("Target").isNotNull()).select("ObjectKey", "Target", "TargetName", "RequestTime")
     seq = sequence_within(rows, "Target", "RequestTime", "ObjectKey")
     gap = _floor_div(F.timestamp_diff("MICROSECOND", F.col("prev_RequestTime"), F.col("RequestTime")), 60_000_000)
@@ -218,10 +232,11 @@ def target_change_history(spark: SparkSession, store_path: str) -> DataFrame:
     )
 
 
-def member_change_log(spark: SparkSession, store_path: str) -> DataFrame:
+def member_change_log(spark: SparkSession, store_path: str, archive_root: str | None = None) -> DataFrame:
     """Group-membership changes: who was added or removed, by whom, when and in which request."""
-    store, req, _ = _logs(spark, store_path)
-    details = request_details(store).where(norm_text(F.col("Property")) == F.lit("member"))
+    store, req, _ = _logs(spark, store_path, archive_root)
+    all_details = request_details(store) if archive_root is None else ArchiveTables(spark, archive_root).read("request_details")
+    details = all_details.where(norm_text(F.col("Property")) == F.lit("member"))
     return details.join(
         req.select("ObjectKey", "RequestTime", "RequestorName", "TargetName", "RequestStatus"), "ObjectKey", "inner"
     ).select(
@@ -237,9 +252,9 @@ def _policy_pairs(store: Store) -> DataFrame:
     ).distinct()
 
 
-def policy_request_counts(spark: SparkSession, store_path: str) -> DataFrame:
+def policy_request_counts(spark: SparkSession, store_path: str, archive_root: str | None = None) -> DataFrame:
     """Per management policy rule: finished requests governed, distinct requestors and denials."""
-    store, req, _ = _logs(spark, store_path)
+    store, req, _ = _logs(spark, store_path, archive_root)
     logged = req.select(F.col("ObjectKey").alias("_request"), "Requestor", "RequestStatus")
     pairs = _policy_pairs(store).join(logged, "_request", "inner")
     denied = F.when(norm_text(F.col("RequestStatus")) == F.lit("denied"), F.col("_request"))
@@ -253,9 +268,9 @@ def policy_request_counts(spark: SparkSession, store_path: str) -> DataFrame:
     )
 
 
-def decision_rates_by_policy(spark: SparkSession, store_path: str) -> DataFrame:
+def decision_rates_by_policy(spark: SparkSession, store_path: str, archive_root: str | None = None) -> DataFrame:
     """Per management policy rule: responses to its requests and the share that rejected."""
-    store, _, app = _logs(spark, store_path)
+    store, _, app = _logs(spark, store_path, archive_root)
     responses = app.where(F.col("Request").isNotNull()).select(F.col("Request").alias("_request"), "Decision")
     pairs = responses.join(_policy_pairs(store), "_request", "inner")
     return (
@@ -281,14 +296,14 @@ def requestor_sessions(spark: SparkSession, store_path: str, gap_minutes: int =
     return out.select("Creator", "session_start", "session_end", F.col("events").alias("requests"))
 
 
-def policy_approval_latency(spark: SparkSession, store_path: str) -> DataFrame:
+def policy_approval_latency(spark: SparkSession, store_path: str, archive_root: str | None = None) -> DataFrame:
     """Per management policy rule: linked responses to its requests by latency bucket.
 
     Each linked response counts once for every distinct policy rule its request references.
     The join is on the request key (a few rules per request); the count per rule is combined
     map-side, so a rule referenced by almost every request stays cheap.
     """
-    store, req, app = _logs(spark, store_path)
+    store, req, app = _logs(spark, store_path, archive_root)
     latency = approval_latency_hours(join_approvals_requests(app, req))
     pairs = latency.select(F.col("Request").alias("_request"), "Hours", "Bucket").join(
         _policy_pairs(store), "_request", "inner"
