@@ -2,9 +2,9 @@
 
 A window partitioned by a group key sends each whole group to one task.  When a single
 requestor or target holds a third of all rows, that task does a third of the job.  The operators
-here cut each group into ordered *chunks* (by default one per calendar day), work inside the
-chunks in parallel, and stitch the chunks together through a small per-chunk summary whose size
-grows with the number of days, not with the number of rows.
+here cut each group into ordered *chunks* (by default one per hour of event time), work inside
+the chunks in parallel, and stitch the chunks together through a small per-chunk summary whose
+size grows with the number of hours spanned, not with the number of rows.
 """
 
 from __future__ import annotations
@@ -14,7 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightjar.functions.time import ntz_micros
+
 DEFAULT_BUCKETS = 64
+_LAST_CHUNK = 2**62
+
+
+def hour_index(ts: Column) -> Column:
+    """Whole hours since 1970-01-01 00:00 wall clock: a chunk key that increases with time."""
+    return F.floor(ntz_micros(ts) / F.lit(3_600_000_000)).cast("bigint")
 
 
 def top_k_per_group(
@@ -53,9 +61,9 @@ def sequence_within(
 
     Order: ``time_col`` ascending with NULLs last, then ``tie_col``.  Adds ``seq`` (from 1),
     ``prev_<tie_col>`` and ``prev_<time_col>`` (NULL for a group's first row).  ``chunk`` must
-    be non-decreasing in that order; by default it is the calendar day, NULL times last.
+    be non-decreasing in that order; by default it is the hour of ``time_col``, NULL times last.
     """
-    chunk = chunk if chunk is not None else F.coalesce(F.to_date(F.col(time_col)), F.lit("9999-12-31").cast("date"))
+    chunk = chunk if chunk is not None else F.coalesce(hour_index(F.col(time_col)), F.lit(_LAST_CHUNK))
     rows = df.withColumn("_chunk", chunk)
     order = [F.col(time_col).asc_nulls_last(), F.col(tie_col).asc()]
     in_chunk = Window.partitionBy(group, "_chunk").orderBy(*order)
@@ -96,10 +104,10 @@ def sessions(
 ) -> DataFrame:
     """Bursts of activity per group: a new session starts after more than ``gap_seconds`` of quiet.
 
-    Sessions are first found inside each (group, day) chunk, then chunk sessions closer than
+    Sessions are first found inside each (group, hour) chunk, then chunk sessions closer than
     the gap are merged.  Returns ``group, session_start, session_end, events``.
     """
-    chunk = chunk if chunk is not None else F.to_date(F.col(time_col))
+    chunk = chunk if chunk is not None else hour_index(F.col(time_col))
     rows = df.where(F.col(time_col).isNotNull()).withColumn("_chunk", chunk)
 
     def _split(frame: DataFrame, keys: list[str], start: str, end: str, weight: Column) -> DataFrame:
