@@ -129,6 +129,13 @@ def _named_values(store: Store, table: str, wanted: Sequence[str] | None = None)
 
 
 def _for_staged(rows: DataFrame, staged: DataFrame | None) -> DataFrame:
+    """Value rows of the staged objects.
+
+    Staged objects (requests, approvals, responses) hold a bounded number of rows each; a large
+    group's member list is the one hot key that can reach this join, and it never matches.
+    Spark's adaptive skew handling splits that partition and its runtime Bloom filter drops
+    such rows before the shuffle.
+    """
     return rows if staged is None else rows.join(staged.select("ObjectKey"), "ObjectKey", "left_semi")
 
 

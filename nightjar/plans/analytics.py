@@ -58,16 +58,20 @@ def _floor_div(micros, unit_micros: int):
 
 
 def group_membership_snapshot(spark: SparkSession, store_path: str) -> DataFrame:
-    """Per group: name, distinct members, member rows and the owner's name."""
+    """Per group: name, distinct members, member rows and the owner's name.
+
+    A few large shared groups hold most member rows, so member references are aggregated
+    before they meet the group list: first per (group, member), spread by both keys, then per
+    group with map-side partial counts.  The join then pairs one row per group on each side.
+    """
     store = read_store(spark, store_path)
     groups = filter_object_type(store.objects, (15,)).select("ObjectKey")
     names = _largest_names(store)
-    members = _references(store, "Member").join(groups, "ObjectKey", "left_semi").groupBy("ObjectKey").agg(
-        F.countDistinct("ValueReference").alias("members"), F.count(F.lit(1)).alias("member_rows")
-    )
-    owner = _references(store, "Owner").join(groups, "ObjectKey", "left_semi").groupBy("ObjectKey").agg(
-        F.max("ValueReference").alias("_owner")
+    pairs = _references(store, "Member").groupBy("ObjectKey", "ValueReference").agg(F.count(F.lit(1)).alias("_n"))
+    members = pairs.groupBy("ObjectKey").agg(
+        F.count(F.lit(1)).alias("members"), F.sum("_n").alias("member_rows")
     )
+    owner = _references(store, "Owner").groupBy("ObjectKey").agg(F.max("ValueReference").alias("_owner"))
     owner_names = owner.join(names.withColumnRenamed("ObjectKey", "_owner"), "_owner", "left").select(
         "ObjectKey", F.col("_name").alias("owner_name")
     )
