@@ -16,8 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from nightjar.config import ArchiveConfig
-from nightjar.operators.eav import staged_objects
+from nightjar.operators.eav import attribute_key, staged_objects
 from nightjar.operators.requests import request_log_rows
+from nightjar.operators.skew import lookup_join
 from nightjar.plans import jobs
 from nightjar.plans.logs import request_details
 from nightjar.session import materialize
@@ -79,11 +80,17 @@ def landed_store(landing: BatchLanding, attribute_defs: DataFrame) -> Store:
 
 
 def touched_requests(store: Store, arrived: DataFrame) -> DataFrame:
-    """Requests whose log row can change: those with new rows, and those referencing objects with new rows."""
-    referencing = store.value_reference.join(
-        arrived.select(F.col("ObjectKey").alias("ValueReference")), "ValueReference", "left_semi"
-    ).select("ObjectKey")
-    return arrived.unionByName(referencing).distinct()
+    """Requests whose log row can change: those with new rows, and those whose Creator or Target has new rows.
+
+    A service account referenced by a third of all requests can arrive late; the reference
+    rows are matched to the arrived objects with a salted join so that key is spread out.
+    """
+    keys = [k for k in (attribute_key(store, "Creator"), attribute_key(store, "Target")) if k is not None]
+    refs = store.value_reference.where(F.col("AttributeKey").isin(keys)).select("ObjectKey", "ValueReference")
+    hits = lookup_join(
+        refs, "ValueReference", arrived.select(F.col("ObjectKey").alias("_arrived"), F.lit(True).alias("_hit")), "_arrived"
+    )
+    return arrived.unionByName(hits.select("ObjectKey")).distinct()
 
 
 def refresh_requests(store: Store, archive: ArchiveTables, touched: DataFrame, cfg: ArchiveConfig) -> None:
