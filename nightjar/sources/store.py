@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nightjar.operators.skew import lookup_join
 from nightjar.schemas import STORE_TABLES, VALUE_TABLES
 
 
@@ -97,8 +98,11 @@ def flag_rows(store: Store, name: str) -> DataFrame:
             F.col("Key").alias("AttributeKey"), (F.col("DataType") == F.lit(data_type)).alias("_typed")
         )
     )
-    known = store.objects.select("ObjectKey", F.lit(True).alias("_known")).dropDuplicates(["ObjectKey"])
-    flagged = rows.join(dictionary, "AttributeKey", "left").join(known, "ObjectKey", "left")
+    known = store.objects.select(F.col("ObjectKey").alias("_object"), F.lit(True).alias("_known")).dropDuplicates(
+        ["_object"]
+    )
+    # A large group's member rows share one ObjectKey: the object check salts such keys.
+    flagged = lookup_join(rows.join(dictionary, "AttributeKey", "left"), "ObjectKey", known, "_object", "left")
     bad = F.coalesce(~F.col("_typed"), F.lit(True)) | F.col("_known").isNull()
     return flagged.select(*rows.columns, bad.alias("_bad"))
 
