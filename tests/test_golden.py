@@ -74,3 +74,14 @@ def test_rerun_changes_nothing(spark, tmp_path):
     jobs.archive_cycle(store, archive, CFG)
     second = {t: sorted(map(str, archive.read(t).collect())) for t in first}
     assert first == second
+
+
+def test_later_day_adds_one_row(spark, tmp_path):
+    archive = ArchiveTables(spark, str(tmp_path / "archive"))
+    store = read_store(spark, golden_store().write(spark, str(tmp_path / "store")))
+    first = [tuple(r) for r in jobs.archive_cycle(store, archive, CFG).collect()]
+    later = ArchiveConfig(offset_hours=10, as_of=dt.date(2024, 3, 12), days_back=1)
+    totals = sorted(tuple(r) for r in jobs.archive_cycle(store, archive, later).collect())
+    assert totals[0] == first[0]
+    # Response 310 at 03-11 00:00 answers request 101 of 03-10 00:00: 24 hour boundaries.
+    assert totals[1] == (dt.date(2024, 3, 11), 0, 0, 1, 0, 1, 0, 0)
