@@ -97,3 +97,16 @@ class ArchiveTables:
         ``df`` may read the current version of the same table: older versions stay in place.
         """
         return self._write(table, df, "base")
+
+    def compact(self, table: str, max_deltas: int = 30) -> bool:
+        """Fold the live deltas of ``table`` into a new base once there are more than ``max_deltas``.
+
+        A table appended to every night would otherwise make every read open one more folder per
+        night.  Returns True when a new base was written.
+        """
+        live = self.live_paths(table)
+        deltas = [p for p in live if p.endswith("-delta")]
+        if len(deltas) <= max_deltas:
+            return False
+        self.replace(table, self.read(table))
+        return True

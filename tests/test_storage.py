@@ -39,3 +39,14 @@ def test_landing_writes_each_batch_once(spark, tmp_path):
     rows = landing.read()
     assert rows.count() == 6
     assert sorted(r._batch for r in rows.select("_batch").distinct().collect()) == [0, 1]
+
+
+def test_compaction_keeps_rows(spark, tmp_path):
+    archive = ArchiveTables(spark, str(tmp_path))
+    for _ in range(4):
+        archive.append("daily_totals", _totals(spark, 2))
+    assert not archive.compact("daily_totals", max_deltas=4)
+    archive.append("daily_totals", _totals(spark, 2))
+    assert archive.compact("daily_totals", max_deltas=4)
+    assert len(archive.live_paths("daily_totals")) == 1
+    assert archive.read("daily_totals").count() == 10
