@@ -42,8 +42,8 @@ class ArchiveTables:
 
     # ------------------------------------------------------------ listing
 
-    def _versions(self, table: str) -> list[tuple[int, str, bool]]:
-        """(number, kind, committed) of every version folder of ``table``, in order."""
+    def _names(self, table: str) -> list[tuple[int, str]]:
+        """(number, kind) of every version folder of ``table``, newest first, from one listing."""
         folder = self._Path(f"{self.root}/{table}")
         if not self._fs.exists(folder):
             return []
@@ -51,16 +51,26 @@ class ArchiveTables:
         for status in self._fs.listStatus(folder):
             m = _VERSION.match(status.getPath().getName())
             if m and status.isDirectory():
-                committed = self._fs.exists(self._Path(status.getPath(), "_SUCCESS"))
-                out.append((int(m.group(1)), m.group(2), committed))
-        return sorted(out)
+                out.append((int(m.group(1)), m.group(2)))
+        return sorted(out, reverse=True)
+
+    def _committed(self, table: str, number: int, kind: str) -> bool:
+        return self._fs.exists(self._Path(f"{self.root}/{table}/v{number:08d}-{kind}/_SUCCESS"))
 
     def live_paths(self, table: str) -> list[str]:
-        """Folders that make up the current contents of ``table``."""
-        committed = [(n, k) for n, k, ok in self._versions(table) if ok]
-        bases = [n for n, k in committed if k == "base"]
-        start = bases[-1] if bases else -1
-        return [f"{self.root}/{table}/v{n:08d}-{k}" for n, k in committed if n >= start]
+        """Folders that make up the current contents of ``table``, oldest first.
+
+        Walks back from the newest version and stops at the first committed base, so the number
+        of commit checks does not grow with the table's history.
+        """
+        live = []
+        for number, kind in self._names(table):
+            if not self._committed(table, number, kind):
+                continue
+            live.append(f"{self.root}/{table}/v{number:08d}-{kind}")
+            if kind == "base":
+                break
+        return list(reversed(live))
 
     def exists(self, table: str) -> bool:
         return bool(self.live_paths(table))
@@ -78,8 +88,8 @@ class ArchiveTables:
     # ------------------------------------------------------------ writing
 
     def _next(self, table: str) -> int:
-        versions = self._versions(table)
-        return (versions[-1][0] + 1) if versions else 1
+        names = self._names(table)
+        return (names[0][0] + 1) if names else 1
 
     def _write(self, table: str, df: DataFrame, kind: str) -> str:
         schema = self.schemas[table]
