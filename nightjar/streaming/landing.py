@@ -27,15 +27,18 @@ class BatchLanding:
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def _attempts(self) -> list[tuple[int, int, bool]]:
+        """(batch, attempt, committed) of every landed folder: one listing and one glob, not a check per folder."""
         root = self._Path(self.root)
         if not self._fs.exists(root):
             return []
+        markers = self._fs.globStatus(self._Path(f"{self.root}/b*-a*/_SUCCESS")) or []
+        done = {m.getPath().getParent().getName() for m in markers}
         out = []
         for status in self._fs.listStatus(root):
-            m = _BATCH.match(status.getPath().getName())
+            name = status.getPath().getName()
+            m = _BATCH.match(name)
             if m and status.isDirectory():
-                ok = self._fs.exists(self._Path(status.getPath(), "_SUCCESS"))
-                out.append((int(m.group(1)), int(m.group(2)), ok))
+                out.append((int(m.group(1)), int(m.group(2)), name in done))
         return sorted(out)
 
     def committed(self) -> list[str]:
