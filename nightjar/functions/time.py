@@ -17,7 +17,7 @@ TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 def ntz_literal(value: dt.datetime | dt.date) -> Column:
     """A TIMESTAMP_NTZ literal with exactly these wall-clock fields.
 
-    ``F.lit`` of a Python datetime goes through the driver's local zone and the session zone;
+    ``F.lit`` of a Python datetime goes through the Spark driver's local zone and the session zone;
     text cast to TIMESTAMP_NTZ goes through neither.
     """
     if not isinstance(value, dt.datetime):
