@@ -27,6 +27,7 @@ from nightjar.operators.requests import (
 )
 from nightjar.operators.totals import daily_totals
 from nightjar.schemas import APPROVALS_LOG, REQUEST_DETAILS, REQUESTS_LOG
+from nightjar.session import materialize
 from nightjar.sources.store import Store
 
 
@@ -76,7 +77,8 @@ def approvals_log(store: Store, old_log: DataFrame | None = None, cfg: ArchiveCo
     Every named approval and response is staged on every run, so logged responses that are still
     in the store are refreshed; purged ones keep their row.
     """
-    staged = staged_objects(store, cfg.approval_types, None, cfg.display_name_key)
+    # Staged objects feed registration, values and links: compute them once.
+    staged = materialize(staged_objects(store, cfg.approval_types, None, cfg.display_name_key))
     spark = store.objects.sparkSession
     log = old_log if old_log is not None else _empty(spark, APPROVALS_LOG)
     target = log.unionByName(register_responses(response_keys(store, staged), log))
