@@ -121,31 +121,45 @@ def scan_store(spark: SparkSession, path: str, quarantine: str | None = None) ->
     """Read and validate the store; write bad rows to ``quarantine`` when given.
 
     The quarantine holds each bad row as JSON text with its table name.  Returns one row per
-    table: ``table_name, rows_read, rows_bad, rows_kept``.
+    table: ``table_name, rows_read, rows_bad, rows_kept``.  With a quarantine, rows are flagged
+    once: the bad rows are written, and their counts are read back from what was written.
     """
     store = read_store(spark, path)
-    counts = []
+    if not quarantine:
+        counts = [
+            flag_rows(store, name).agg(
+                F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("_bad")).alias("rows_bad")
+            ).select(F.lit(name).alias("table_name"), "rows_read", "rows_bad")
+            for name in STORE_TABLES
+        ]
+        result = counts[0]
+        for c in counts[1:]:
+            result = result.unionByName(c)
+        return result.withColumn("rows_kept", F.col("rows_read") - F.col("rows_bad"))
+
     bad_rows = []
     for name in STORE_TABLES:
         flagged = flag_rows(store, name)
         cols = [c for c in flagged.columns if c != "_bad"]
-        counts.append(
-            flagged.agg(
-                F.count(F.lit(1)).alias("rows_read"),
-                F.count_if(F.col("_bad")).alias("rows_bad"),
-            ).select(F.lit(name).alias("table_name"), "rows_read", "rows_bad")
-        )
         bad_rows.append(
-            flagged.where(F.col("_bad")).select(
-                F.lit(name).alias("table_name"), F.to_json(F.struct(*cols)).alias("row")
+            flagged.where(F.col("_bad")).select(F.lit(name).alias("table_name"), F.to_json(F.struct(*cols)).alias("row"))
+        )
+    quarantined = bad_rows[0]
+    for b in bad_rows[1:]:
+        quarantined = quarantined.unionByName(b)
+    quarantined.write.partitionBy("table_name").parquet(quarantine)
+    written = spark.read.schema("row string, table_name string").parquet(quarantine)
+    parts = [written.select("table_name", F.lit(0).cast("bigint").alias("_read"), F.lit(1).cast("bigint").alias("_bad"))]
+    for name in STORE_TABLES:
+        # A global count gives one row even for an empty table.
+        parts.append(
+            store.table(name).agg(F.count(F.lit(1)).alias("_read")).select(
+                F.lit(name).alias("table_name"), "_read", F.lit(0).cast("bigint").alias("_bad")
             )
         )
-    if quarantine:
-        quarantined = bad_rows[0]
-        for b in bad_rows[1:]:
-            quarantined = quarantined.unionByName(b)
-        quarantined.write.partitionBy("table_name").parquet(quarantine)
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result.withColumn("rows_kept", F.col("rows_read") - F.col("rows_bad"))
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+    return tagged.groupBy("table_name").agg(
+        F.sum("_read").alias("rows_read"), F.sum("_bad").alias("rows_bad")
+    ).withColumn("rows_kept", F.col("rows_read") - F.col("rows_bad"))
