@@ -89,3 +89,22 @@ def test_top_k_per_group_matches_sort(spark):
     pdf["rank"] = pdf.groupby("m").cumcount() + 1
     want = [tuple(r) for r in pdf[pdf["rank"] <= 10][["m", "who", "n", "rank"]].itertuples(index=False)]
     assert rows(got.select("m", "who", "n", "rank").collect()) == rows(want)
+
+
+def test_lookup_join_spreads_a_hot_key(spark):
+    facts = _facts(spark)
+    lookup = spark.createDataFrame([(k, f"name{k}") for k in range(1, 61)], "k long, name string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = lookup_join(facts, "key", lookup, "k", "inner", limit=3, salts=8)
+        tasks = joined.where(F.col("key") == 4).select(F.spark_partition_id().alias("p")).distinct().count()
+        plain = facts.join(lookup, facts["key"] == lookup["k"]).where(F.col("key") == 4)
+        plain_tasks = plain.select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert plain_tasks == 1
+    assert tasks >= 4
