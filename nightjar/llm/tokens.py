@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-
-import numpy as np
+from array import array
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -44,39 +43,48 @@ class PieceEncoder:
     """Encodes texts word by word and remembers the ids of words seen before.
 
     Natural text repeats its words, so most lookups replace a run of the merge algorithm.  Up to
-    ``remembered`` pieces and as many words are kept; later ones are encoded each time.
+    ``remembered`` pieces are kept; later ones are encoded each time.
     """
 
-    def __init__(self, path: str | None = None, remembered: int = 700_000):
+    def __init__(self, path: str | None = None, remembered: int = 1_200_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary_path(path))
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model = self.tokenizer.model
         self.letters = byte_letters()
+        self.space = self.letters[ord(" ")]
         self.remembered = remembered
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    def _word(self, word: str) -> bytes:
-        shown = word.encode().decode("latin-1").translate(self.letters)
-        ids = np.array([t.id for t in self.model.tokenize(shown)], "<u4").tobytes()
-        if len(self.words) < self.remembered:
-            self.words[word] = ids
+        self.pieces: dict[str, bytes] = {}  # by the piece without the space before it
+        self.parts: dict[str, bytes] = {}  # words and marks that follow no space
+
+    def _merged(self, shown: str) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
+
+    def _part(self, part: str) -> bytes:
+        ids = self._merged(part.encode().decode("latin-1").translate(self.letters))
+        if len(self.parts) < self.remembered // 4:
+            self.parts[part] = ids
         return ids
 
     def _piece(self, rest: str) -> bytes:
-        piece, get = " " + rest, self.words.get
-        if not NOT_PLAIN.search(rest):
-            ids = b"".join([get(w) or self._word(w) for w in PLAIN_PART.findall(piece)])
+        if rest.isascii() and rest.isalpha():
+            ids = self._merged(self.space + rest)
+        elif NOT_PLAIN.search(rest):
+            ids = self._text(" " + rest)
         else:
-            ids = self._text(piece)
+            word, *parts = PLAIN_PART.findall(" " + rest)
+            if parts:
+                start = self.pieces.get(word[1:]) or self._piece(word[1:])
+                ids = start + b"".join([self.parts.get(p) or self._part(p) for p in parts])
+            else:
+                ids = self._merged(word.encode().decode("latin-1").translate(self.letters))
         if len(self.pieces) < self.remembered:
             self.pieces[rest] = ids
         return ids
 
     def _text(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
