@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightjar.llm.tables import stored
 from nightjar.session import materialize
 
 # ASCII characters other than letters and digits separate words.
@@ -64,7 +65,7 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, threshold: float
     """
     items = materialize(with_words(benchmark.select("item_id", "text").filter("item_id is not null")).select(
         "item_id", F.array_distinct(shingled(F.col("words"), n, joined)).alias("grams")))
-    sketches = materialize(item_sketches(items, threshold))
+    sketches = stored(item_sketches(items, threshold), "item-sketches")
     words = with_words(documents.select("doc_id", "text").filter("doc_id is not null"))
     hashes = words.select("doc_id", F.explode(shingled(
         F.col("words"), n, lambda *run: F.xxhash64(joined(*run)))).alias("gram"))

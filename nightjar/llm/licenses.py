@@ -11,6 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nightjar.llm.tables import stored
 from nightjar.session import materialize
 
 # Common notices, one per line, by SPDX identifier.
@@ -76,7 +77,7 @@ def own_licenses(files: DataFrame, templates: DataFrame, min_similarity: float =
     lines = files.select("path", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     words = lines.select("path", "line", terms(F.col("text")).alias("terms"))
     marked = words.select("path", "line", "terms", F.explode(F.array_distinct("terms")).alias("term")).join(
-        materialize(telling_terms(vectors, min_similarity)), "term")
+        stored(telling_terms(vectors, min_similarity), "telling-terms"), "term")
     candidates = materialize(marked.groupBy("path", "line").agg(F.first("terms").alias("terms")))
     products = weighted(candidates, idf, rarest, "path", "line").join(vectors.withColumnRenamed("weight", "other"), "term")
     similar = products.groupBy("path", "line", "license", "notice").agg(
