@@ -43,7 +43,7 @@ def terms(line: Column) -> Column:
 def weighted(lines: DataFrame, idf: DataFrame, rarest: float, *keys: str) -> DataFrame:
     """``keys``, ``term`` and ``weight``: the TF-IDF vectors, of length 1, of lines with ``terms``.
 
-    A term that no template has weighs as much as the rarest.
+    A term that no template has weighs as much as one that no file has.
     """
     counts = lines.select(*keys, F.explode("terms").alias("term")).groupBy(*keys, "term").agg(F.count("*").alias("tf"))
     raw = counts.join(idf, "term", "left").withColumn("raw", F.col("tf") * F.coalesce("idf", F.lit(rarest)))
@@ -65,12 +65,16 @@ def own_licenses(files: DataFrame, templates: DataFrame, min_similarity: float =
     """``path``, ``license`` and ``similarity`` of the files (``path``, ``text``) that hold a notice.
 
     A file is compared line by line with every line of the templates; its most similar line counts.
+    Terms weigh by how few of the files have them.
     """
     notices = templates.select("license", F.explode(F.split("text", "\n")).alias("notice")).select(
         "license", "notice", terms(F.col("notice")).alias("terms")).filter(F.size("terms") > 0)
-    n = notices.count()
-    idf = materialize(notices.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(
-        (F.log((n + 1) / F.count("*")) + 1).alias("idf")))
+    known = stored(notices.select(F.explode("terms").alias("term")).distinct(), "notice-terms")
+    n = files.count()
+    found = files.select(F.explode(F.array_distinct(terms(F.col("text")))).alias("term")).join(known, "term")
+    counts = found.groupBy("term").agg(F.count("*").alias("files"))
+    idf = materialize(known.join(counts, "term", "left").select(
+        "term", (F.log((n + 1) / (F.coalesce("files", F.lit(0)) + 1)) + 1).alias("idf")))
     rarest = math.log(n + 1) + 1
     vectors = materialize(weighted(notices, idf, rarest, "license", "notice"))
 

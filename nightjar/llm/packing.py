@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from nightjar.llm.arrow import in_slices, lists, texts_of
-from nightjar.llm.tokens import PieceEncoder
+from nightjar.llm.tokens import shared_encoder
 
 SEQUENCE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
                    "sequence_id long, offset long, ids array<int>")
@@ -42,7 +42,7 @@ def pack_documents(documents: DataFrame, max_tokens: int = 2048, end_id: int = 1
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder = PieceEncoder(vocabulary)
+        encoder = shared_encoder(vocabulary)
         end = np.array([end_id], "<u4").tobytes()
         number = TaskContext.get().partitionId() << 33  # sequence ids of a task follow each other
         for batch in in_slices(batches):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightjar.llm.arrow import in_slices, lists, texts_of
-from nightjar.llm.tokens import PieceEncoder
+from nightjar.llm.tokens import shared_encoder
 from nightjar.session import scratch_folder
 
 TOKEN_SCHEMA = "doc_id long, block int, start_in_block long, n_tokens long, ids array<int>"
@@ -35,7 +35,7 @@ def write_token_files(documents: DataFrame, folder: str, end_id: int = 2, vocabu
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, block, start = PieceEncoder(vocabulary), TaskContext.get().partitionId(), 0
+        encoder, block, start = shared_encoder(vocabulary), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in in_slices(batches):
             parts = [np.frombuffer(encoder.encode(t) + end, "<i4") for t in texts_of(batch)]

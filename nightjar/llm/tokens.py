@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -91,3 +92,9 @@ class PieceEncoder:
         first, *rest = CUT.split(text) if INNER_SPACE.search(text) else text.split(" ")
         get = self.pieces.get
         return self._text(first) + b"".join([get(r) or self._piece(r) for r in rest])
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str | None = None) -> PieceEncoder:
+    """The encoder of this Python process, so that the tasks of a worker share what it remembers."""
+    return PieceEncoder(path)
