@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar.llm.arrow import unused_name
+from nightjar.session import materialize
 
 BLANKS = " \t\n\u000b\f\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
@@ -64,8 +65,9 @@ def text_features(documents: DataFrame) -> DataFrame:
     covered = F.aggregate(
         F.transform("places", lambda p, i: F.least(F.lit(3), F.coalesce(F.get("places", i + 1) - p, F.lit(3)))),
         F.lit(0).cast("long"), lambda total, words: total + words)
-    return repeated.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                           covered.alias("n_repeat_words"))
+    # Stored, since a later filter on the counts would make Spark split the text for every word.
+    return materialize(repeated.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                                       covered.alias("n_repeat_words")))
 
 
 def host_lines(documents: DataFrame, host: str) -> DataFrame:
