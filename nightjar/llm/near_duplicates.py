@@ -32,13 +32,13 @@ def choose_bands(threshold: float, recall: float = 0.999, max_hashes: int = 160)
     Takes the longest bands, which let the fewest dissimilar pairs through, whose number still fits
     into ``max_hashes`` hash functions.
     """
-    fitting = [(1, 1)]
+    chosen = (1, 1)
     for rows in range(1, max_hashes + 1):
-        miss = 1 - threshold ** rows
-        bands = math.ceil(math.log(1 - recall) / math.log(miss)) if miss > 0 else 1
-        if bands * rows <= max_hashes:
-            fitting.append((bands, rows))
-    return fitting[-1]
+        bands = math.ceil(math.log(1 - recall) / math.log1p(-threshold ** rows)) if threshold < 1 else 1
+        if bands * rows > max_hashes:
+            break
+        chosen = (bands, rows)
+    return chosen
 
 
 def band_hashes(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
