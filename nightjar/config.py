@@ -74,8 +74,8 @@ class ArchiveConfig:
     terminal_statuses: tuple[str, ...] = TERMINAL_STATUSES
     service_accounts: tuple[str, ...] = SERVICE_ACCOUNTS
     latency_edges: tuple[int, ...] = LATENCY_EDGES
-    # Keys referenced more often than 1/hot_keys of all references go through a broadcast.
-    hot_keys: int = 1000
+    # A key with more references than this is spread over several tasks.
+    rows_per_task: int = 200_000
 
     def reporting_day(self) -> dt.date:
         """The day the totals describe: ``as_of`` minus ``days_back`` (``as_of`` defaults to today)."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from nightjar.config import DISPLAY_NAME_KEY, TERMINAL_STATUSES
 from nightjar.functions.text import bool_to_text, key_to_text, norm_in, suffix_name
 from nightjar.functions.time import local_time_text
-from nightjar.operators.skew import DEFAULT_HOT_KEYS, lookup_join
+from nightjar.operators.skew import ROWS_PER_TASK, lookup_join
 from nightjar.schemas import VALUE_TABLES
 from nightjar.sources.store import Store
 
@@ -222,13 +222,13 @@ def resolve_reference_guids(
     staged: DataFrame | None,
     suffix: str = "",
     wanted: Sequence[str] | None = None,
-    hot_keys: int = DEFAULT_HOT_KEYS,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """The referenced object's ObjectID under Name + ``suffix``; dangling references give no row."""
     bases = None if wanted is None else [w[: len(w) - len(suffix)] for w in wanted if w.endswith(suffix)]
     refs = _references(store, staged, bases)
     ids = store.objects.select(F.col("ObjectKey").alias("_ref"), "ObjectID")
-    joined = lookup_join(refs, "ValueReference", ids, "_ref", "inner", hot_keys)
+    joined = lookup_join(refs, "ValueReference", ids, "_ref", "inner", rows_per_task)
     return _long(joined, suffix_name(F.col("Name"), suffix), F.col("ObjectID"))
 
 
@@ -237,7 +237,7 @@ def resolve_reference_names(
     staged: DataFrame | None,
     wanted: Sequence[str] | None = None,
     name_key: int = DISPLAY_NAME_KEY,
-    hot_keys: int = DEFAULT_HOT_KEYS,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """One row per DisplayName row of each referenced object, under Name + 'Name'.
 
@@ -246,7 +246,7 @@ def resolve_reference_names(
     bases = None if wanted is None else [w[:-4] for w in wanted if w.endswith("Name")]
     refs = _references(store, staged, bases)
     names = object_names(store, name_key).withColumnRenamed("ObjectKey", "_ref")
-    joined = lookup_join(refs, "ValueReference", names, "_ref", "inner", hot_keys)
+    joined = lookup_join(refs, "ValueReference", names, "_ref", "inner", rows_per_task)
     exploded = joined.select("ObjectKey", "Name", F.explode("names").alias("_n"))
     return _long(exploded, suffix_name(F.col("Name"), "Name"), F.col("_n.name"))
 
@@ -257,7 +257,7 @@ def resolve_references(
     guid_suffix: str,
     wanted: Sequence[str] | None = None,
     name_key: int = DISPLAY_NAME_KEY,
-    hot_keys: int = DEFAULT_HOT_KEYS,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """GUID and name rows of references in one join against :func:`object_names` and ObjectID.
 
@@ -275,7 +275,7 @@ def resolve_references(
         names.withColumnRenamed("ObjectKey", "_ref"), "_ref", "left"
     )
     # References of staged objects come out of a shuffle: compute them once for both passes.
-    joined = lookup_join(refs, "ValueReference", info, "_ref", "inner", hot_keys, reuse_facts=staged is not None)
+    joined = lookup_join(refs, "ValueReference", info, "_ref", "inner", rows_per_task, reuse_facts=staged is not None)
     guid_ok = F.lit(True) if guid_bases is None else F.col("Name").isin(sorted(guid_bases))
     name_ok = F.lit(True) if name_bases is None else F.col("Name").isin(sorted(name_bases))
     guid_entry = F.when(guid_ok, F.array(F.struct(suffix_name(F.col("Name"), guid_suffix).alias("a"), F.col("ObjectID").alias("v"))))
@@ -302,7 +302,7 @@ def flatten_entities(
     offset_hours: int = 0,
     keep_seconds: bool = False,
     wanted: Sequence[str] | None = None,
-    hot_keys: int = DEFAULT_HOT_KEYS,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Every value of the staged objects as long text rows, references resolved.
 
@@ -329,7 +329,7 @@ def flatten_entities(
     for p in typed[1:]:
         values = values.unionByName(p)
     parts = [values.join(staged.select("ObjectKey"), "ObjectKey", "left_semi")]
-    parts.append(resolve_references(store, staged, guid_suffix, wanted, hot_keys=hot_keys))
+    parts.append(resolve_references(store, staged, guid_suffix, wanted, rows_per_task=rows_per_task))
     if wanted is None or "ObjectKey" in wanted:
         parts.append(seed_rows(staged))
     out = parts[0]

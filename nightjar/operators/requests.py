@@ -27,7 +27,7 @@ from nightjar.operators.eav import (
     terminal_condition,
 )
 from nightjar.schemas import REQUEST_DETAILS, REQUESTS_LOG
-from nightjar.session import materialize, spread_for_cpu
+from nightjar.session import materialize
 from nightjar.sources.store import Store
 
 REQUEST_PARAMETER = "RequestParameter"
@@ -76,7 +76,7 @@ def request_log_rows(
         cfg.offset_hours,
         cfg.keep_seconds,
         wanted=list(REQUEST_PIVOT_ATTRIBUTES),
-        hot_keys=cfg.hot_keys,
+        rows_per_task=cfg.rows_per_task,
     )
     wide = pivot_attributes(long, REQUEST_PIVOT_ATTRIBUTES, {"_final": terminal_condition(statuses)})
     finished = wide.where(F.col("_final")).drop("_final")
@@ -98,7 +98,7 @@ def request_parameters(store: Store, staged: DataFrame | None) -> DataFrame:
 def xml_parameter_values(params: DataFrame) -> DataFrame:
     """``ObjectKey, Property, Value`` of each parameter fragment, NULL where a child is missing."""
     prop, value = xml_first_values(F.col("ValueText"), [PROPERTY_PATH, VALUE_PATH], XML_TEXT_LIMIT)
-    return spread_for_cpu(params).select("ObjectKey", prop.alias("Property"), value.alias("Value"))
+    return params.select("ObjectKey", prop.alias("Property"), value.alias("Value"))
 
 
 def reference_guid_names(store: Store, name_key: int = DISPLAY_NAME_KEY) -> DataFrame:

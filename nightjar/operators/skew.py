@@ -4,17 +4,17 @@ In the workflow store a single service account creates about a third of all requ
 policy rule is referenced by almost every request.  A plain shuffle join sends every row of such
 a key to one task.  :func:`lookup_join` salts the hot keys instead:
 
-1. the ``hot_keys`` most frequent keys of the large side are found with a partially aggregated
-   count (each task ships one count per distinct key) and a top-k, so at most ``hot_keys`` keys
-   are broadcast;
-2. rows of a hot key get a salt in ``[0, salts)`` from a hash of the row, so a retried task
-   puts every row in the same bucket again; all other rows get salt 0;
-3. the lookup rows of the hot keys are repeated once per salt (at most ``hot_keys * salts``
-   extra rows, because the lookup holds one row per key) and the join runs on (key, salt).
-   The number of salts follows the session's parallelism, between 8 and 256.
+1. the rows of each key of the large side are counted (each task ships one count per distinct
+   key); a key with more than ``rows_per_task`` rows is hot and gets one salt for each
+   ``rows_per_task`` rows;
+2. rows of a hot key get one of its salts from a hash of the row, so a retried task puts every row
+   in the same bucket again; all other rows get salt 0;
+3. the lookup rows of the hot keys are repeated once per salt (the lookup holds one row per key) and
+   the join runs on (key, salt).
 
-Every key outside the top-k holds at most 1/(``hot_keys``+1) of the rows, and every hot key is
-spread over ``salts`` tasks.  Rows with a NULL key never enter the shuffle.
+So a bucket holds about ``rows_per_task`` rows however large the key.  The list of hot keys is
+broadcast; it is bounded by MAX_HOT_KEYS, and a key beyond that holds less than a hundred-thousandth
+of all rows.  Rows with a NULL key never enter the shuffle.
 """
 
 from __future__ import annotations
@@ -24,15 +24,15 @@ from pyspark.sql import functions as F
 
 from nightjar.session import materialize
 
-DEFAULT_HOT_KEYS = 1000
-# Bounds on the number of salts; between them it follows the session's parallelism.
-MIN_SALTS, MAX_SALTS = 8, 256
+ROWS_PER_TASK = 200_000
+MAX_HOT_KEYS = 100_000
 
 
-def hot_keys(facts: DataFrame, key: str, limit: int = DEFAULT_HOT_KEYS) -> DataFrame:
-    """The ``limit`` most frequent non-NULL values of ``key``: a one-column frame of at most ``limit`` rows."""
+def hot_keys(facts: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``_hot_key`` and ``_salts`` for every value of ``key`` with more than ``rows_per_task`` rows."""
     counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.orderBy(F.col("_n").desc(), F.col(key)).limit(limit).select(F.col(key).alias("_hot_key"))
+    hot = counts.where(F.col("_n") > rows_per_task).orderBy(F.col("_n").desc(), F.col(key)).limit(MAX_HOT_KEYS)
+    return hot.select(F.col(key).alias("_hot_key"), F.ceil(F.col("_n") / rows_per_task).cast("int").alias("_salts"))
 
 
 def lookup_join(
@@ -41,8 +41,7 @@ def lookup_join(
     lookup: DataFrame,
     lookup_key: str,
     how: str = "inner",
-    limit: int = DEFAULT_HOT_KEYS,
-    salts: int | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
     reuse_facts: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` on ``facts[key] == lookup[lookup_key]`` with hot keys salted.
@@ -50,31 +49,26 @@ def lookup_join(
     ``lookup`` must hold at most one row per ``lookup_key``; ``how`` is 'inner' or 'left'.
     The output has the columns of ``facts`` followed by those of ``lookup`` except its key.
     ``facts`` is read twice (to count keys, then to join); with ``reuse_facts`` it is
-    checkpointed first, for inputs that are costly to compute.  ``salts`` defaults to the
-    session's parallelism within [8, 256], so a hot key spreads over as many tasks as run at once.
+    checkpointed first, for inputs that are costly to compute.
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
     if reuse_facts:
         facts = materialize(facts)
-    if salts is None:
-        salts = min(MAX_SALTS, max(MIN_SALTS, facts.sparkSession.sparkContext.defaultParallelism))
     info_cols = [c for c in lookup.columns if c != lookup_key]
     present = facts.where(F.col(key).isNotNull())
-    # At most `limit` keys: a bounded broadcast.
-    hot = F.broadcast(hot_keys(present, key, limit).withColumn("_is_hot", F.lit(True)))
+    # At most MAX_HOT_KEYS rows: a bounded broadcast.
+    hot = F.broadcast(hot_keys(present, key, rows_per_task))
 
     row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
     salted = present.join(hot, F.col(key) == F.col("_hot_key"), "left").select(
         *[F.col(c) for c in facts.columns],
-        F.when(F.col("_is_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int").alias("_salt"),
+        F.coalesce(F.pmod(row_hash, F.col("_salts")), F.lit(0)).cast("int").alias("_salt"),
     )
     spread = lookup.join(hot, F.col(lookup_key) == F.col("_hot_key"), "left").select(
         F.col(lookup_key).alias("_lookup_key"),
         *[F.col(c) for c in info_cols],
-        F.explode(
-            F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-        ).alias("_lookup_salt"),
+        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)).alias("_lookup_salt"),
     )
     cond = (F.col(key) == F.col("_lookup_key")) & (F.col("_salt") == F.col("_lookup_salt"))
     out = salted.join(spread, cond, how).select(*[F.col(c) for c in facts.columns], *[F.col(c) for c in info_cols])

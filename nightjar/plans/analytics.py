@@ -10,6 +10,7 @@ rows does not end up in a single task.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,21 +21,27 @@ from nightjar.functions.time import ntz_literal
 from nightjar.operators.eav import attribute_key, display_name_rows, filter_object_type, staged_objects
 from nightjar.operators.ordering import sequence_within, sessions, top_k_per_group
 from nightjar.operators.totals import approval_latency_hours, is_user_request, join_approvals_requests
-from nightjar.plans.logs import first_run_logs, request_details
+from nightjar.plans.logs import FirstRunLogs, request_details
 from nightjar.sources.archive import ArchiveTables
 from nightjar.sources.store import Store, read_store
 
 
-def _logs(
-    spark: SparkSession, store_path: str, archive_root: str | None = None
-) -> tuple[Store, DataFrame, DataFrame]:
-    """The store and the two logs: read from ``archive_root`` when given, else planned as a first run."""
+@dataclass(frozen=True)
+class ArchivedLogs:
+    """A store with the logs that the archive job wrote."""
+
+    store: Store
+    requests: DataFrame
+    approvals: DataFrame
+
+
+def _logs(spark: SparkSession, store_path: str, archive_root: str | None = None) -> ArchivedLogs | FirstRunLogs:
+    """The store and its two logs: read from ``archive_root`` when given, else planned as a first run."""
     store = read_store(spark, store_path)
-    if archive_root is not None:
-        archive = ArchiveTables(spark, archive_root)
-        return store, archive.read("requests_log"), archive.read("approvals_log")
-    req, app = first_run_logs(store, ArchiveConfig())
-    return store, req, app
+    if archive_root is None:
+        return FirstRunLogs(store)
+    archive = ArchiveTables(spark, archive_root)
+    return ArchivedLogs(store, archive.read("requests_log"), archive.read("approvals_log"))
 
 
 def _latest_time(store: Store, attribute: str, alias: str) -> DataFrame:
@@ -91,7 +98,8 @@ def group_membership_snapshot(spark: SparkSession, store_path: str) -> DataFrame
 
 def request_lifecycle_durations(spark: SparkSession, store_path: str, archive_root: str | None = None) -> DataFrame:
     """Minutes from creation to commit of archived requests, per operation and final status."""
-    store, req, _ = _logs(spark, store_path, archive_root)
+    logs = _logs(spark, store_path, archive_root)
+    store, req = logs.store, logs.requests
     created = _latest_time(store, "CreatedTime", "_created")
     committed = _latest_time(store, "CommittedTime", "_committed")
     timed = req.select("ObjectKey", "Operation", "RequestStatus").join(created, "ObjectKey", "left").join(
@@ -112,7 +120,8 @@ def request_lifecycle_durations(spark: SparkSession, store_path: str, archive_ro
 
 def approval_latency_by_approver(spark: SparkSession, store_path: str, archive_root: str | None = None) -> DataFrame:
     """Per approver: linked responses, rejections and latency in hour boundaries."""
-    _, req, app = _logs(spark, store_path, archive_root)
+    logs = _logs(spark, store_path, archive_root)
+    req, app = logs.requests, logs.approvals
     latency = approval_latency_hours(join_approvals_requests(app, req))
     rows = latency.join(
         app.select(F.col("ObjectKey").alias("ResponseKey"), "Approver", "ApproverName", "Decision"), "ResponseKey"
@@ -129,7 +138,7 @@ def approval_latency_by_approver(spark: SparkSession, store_path: str, archive_r
 
 def approver_workload_daily(spark: SparkSession, store_path: str, archive_root: str | None = None) -> DataFrame:
     """Responses per approver and day, split into approved, rejected and other."""
-    _, _, app = _logs(spark, store_path, archive_root)
+    app = _logs(spark, store_path, archive_root).approvals
     decision = norm_text(F.col("Decision"))
     approved = F.coalesce(decision == F.lit("approved"), F.lit(False))
     rejected = F.coalesce(decision == F.lit("rejected"), F.lit(False))
@@ -149,7 +158,7 @@ def request_volume_by_status_daily(
     spark: SparkSession, store_path: str, archive_root: str | None = None, names=SERVICE_ACCOUNTS
 ) -> DataFrame:
     """Archived requests per day, final status and operation, with the share made by people."""
-    _, req, _ = _logs(spark, store_path, archive_root)
+    req = _logs(spark, store_path, archive_root).requests
     return (
         req.where(F.col("RequestTime").isNotNull())
         .groupBy(
@@ -166,7 +175,7 @@ def top_requestors_monthly(
     spark: SparkSession, store_path: str, archive_root: str | None = None, k: int = 10
 ) -> DataFrame:
     """The ``k`` requestors with the most archived requests in each calendar month."""
-    _, req, _ = _logs(spark, store_path, archive_root)
+    req = _logs(spark, store_path, archive_root).requests
     per_requestor = (
         req.where(F.col("RequestTime").isNotNull() & F.col("Requestor").isNotNull())
         .groupBy(F.trunc(F.to_date("RequestTime"), "month").alias("month"), "Requestor")
@@ -216,7 +225,8 @@ def approval_sla_breaches(
     spark: SparkSession, store_path: str, archive_root: str | None = None, limit_hours: int = 48
 ) -> DataFrame:
     """Archived responses that took more than ``limit_hours`` hour boundaries, with both parties."""
-    _, req, app = _logs(spark, store_path, archive_root)
+    logs = _logs(spark, store_path, archive_root)
+    req, app = logs.requests, logs.approvals
     pairs = join_approvals_requests(app, req)
     latency = approval_latency_hours(pairs).where(F.col("Hours") > limit_hours).select("ResponseKey", "Hours")
     return pairs.join(latency, "ResponseKey").select(
@@ -226,7 +236,7 @@ def approval_sla_breaches(
 
 def target_change_history(spark: SparkSession, store_path: str, archive_root: str | None = None) -> DataFrame:
     """Each changed object's archived requests in time order, with the previous one and the gap."""
-    _, req, _ = _logs(spark, store_path, archive_root)
+    req = _logs(spark, store_path, archive_root).requests
     rows = req.where(F.col("Target").isNotNull()).select("ObjectKey", "Target", "TargetName", "RequestTime")
     seq = sequence_within(rows, "Target", "RequestTime", "ObjectKey")
     gap = _floor_div(F.timestamp_diff("MICROSECOND", F.col("prev_RequestTime"), F.col("RequestTime")), 60_000_000)
@@ -238,7 +248,8 @@ def target_change_history(spark: SparkSession, store_path: str, archive_root: st
 
 def member_change_log(spark: SparkSession, store_path: str, archive_root: str | None = None) -> DataFrame:
     """Group-membership changes: who was added or removed, by whom, when and in which request."""
-    store, req, _ = _logs(spark, store_path, archive_root)
+    logs = _logs(spark, store_path, archive_root)
+    store, req = logs.store, logs.requests
     all_details = request_details(store) if archive_root is None else ArchiveTables(spark, archive_root).read("request_details")
     details = all_details.where(norm_text(F.col("Property")) == F.lit("member"))
     return details.join(
@@ -258,7 +269,8 @@ def _policy_pairs(store: Store) -> DataFrame:
 
 def policy_request_counts(spark: SparkSession, store_path: str, archive_root: str | None = None) -> DataFrame:
     """Per management policy rule: finished requests governed, distinct requestors and denials."""
-    store, req, _ = _logs(spark, store_path, archive_root)
+    logs = _logs(spark, store_path, archive_root)
+    store, req = logs.store, logs.requests
     logged = req.select(F.col("ObjectKey").alias("_request"), "Requestor", "RequestStatus")
     pairs = _policy_pairs(store).join(logged, "_request", "inner")
     denied = F.when(norm_text(F.col("RequestStatus")) == F.lit("denied"), F.col("_request"))
@@ -274,7 +286,8 @@ def policy_request_counts(spark: SparkSession, store_path: str, archive_root: st
 
 def decision_rates_by_policy(spark: SparkSession, store_path: str, archive_root: str | None = None) -> DataFrame:
     """Per management policy rule: responses to its requests and the share that rejected."""
-    store, _, app = _logs(spark, store_path, archive_root)
+    logs = _logs(spark, store_path, archive_root)
+    store, app = logs.store, logs.approvals
     responses = app.where(F.col("Request").isNotNull()).select(F.col("Request").alias("_request"), "Decision")
     pairs = responses.join(_policy_pairs(store), "_request", "inner")
     return (
@@ -307,7 +320,8 @@ def policy_approval_latency(spark: SparkSession, store_path: str, archive_root:
     The join is on the request key (a few rules per request); the count per rule is combined
     map-side, so a rule referenced by almost every request stays cheap.
     """
-    store, req, app = _logs(spark, store_path, archive_root)
+    logs = _logs(spark, store_path, archive_root)
+    store, req, app = logs.store, logs.requests, logs.approvals
     latency = approval_latency_hours(join_approvals_requests(app, req))
     pairs = latency.select(F.col("Request").alias("_request"), "Hours", "Bucket").join(
         _policy_pairs(store), "_request", "inner"

@@ -6,7 +6,7 @@ empty archive they give what a first run writes.
 
 from __future__ import annotations
 
-import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +25,6 @@ from nightjar.operators.requests import (
     resolve_detail_names,
     shred_request_details,
 )
-from nightjar.operators.totals import daily_totals
 from nightjar.schemas import APPROVALS_LOG, REQUEST_DETAILS, REQUESTS_LOG
 from nightjar.session import materialize
 from nightjar.sources.store import Store
@@ -88,21 +87,31 @@ def approvals_log(store: Store, old_log: DataFrame | None = None, cfg: ArchiveCo
     return fill_approval_columns(target, values, links).select(*APPROVALS_LOG.fieldNames())
 
 
-def first_run_logs(store: Store, cfg: ArchiveConfig = ArchiveConfig()) -> tuple[DataFrame, DataFrame]:
-    """(requests_log, approvals_log) that a first run on an empty archive writes."""
-    return new_request_rows(store, None, cfg), approvals_log(store, None, cfg)
+class FirstRunLogs:
+    """The logs that a first run on an empty archive writes, each planned when it is first used."""
+
+    def __init__(self, store: Store, cfg: ArchiveConfig = ArchiveConfig()):
+        self.store, self.cfg = store, cfg
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        return new_request_rows(self.store, None, self.cfg)
 
+    @cached_property
+    def approvals(self) -> DataFrame:
+        return approvals_log(self.store, None, self.cfg)
 
-def day_totals(store: Store, day: dt.date, cfg: ArchiveConfig = ArchiveConfig()) -> DataFrame:
-    """Totals row of ``day`` from the first-run logs."""
-    req, app = first_run_logs(store, cfg)
-    return daily_totals(req, app, day, cfg.service_accounts, cfg.latency_edges)
+
+def first_run_logs(store: Store, cfg: ArchiveConfig = ArchiveConfig()) -> tuple[DataFrame, DataFrame]:
+    """(requests_log, approvals_log) that a first run on an empty archive writes."""
+    logs = FirstRunLogs(store, cfg)
+    return logs.requests, logs.approvals
 
 
 __all__ = [
     "REQUESTS_LOG",
+    "FirstRunLogs",
     "approvals_log",
-    "day_totals",
     "first_run_logs",
     "new_request_rows",
     "request_details",

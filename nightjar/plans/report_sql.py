@@ -100,7 +100,8 @@ SELECT ObjectKey, approval_key, request_key, response_time, approval_time,
        CAST(floor((epoch_us(least(CASE WHEN response_time < approval_time THEN approval_time END,
                                   CASE WHEN response_time < request_time THEN request_time END))
                    - epoch_us(response_time)) / 1000000) AS BIGINT) AS skew_seconds
-FROM x WHERE response_time < approval_time OR response_time < request_time
+FROM x WHERE approval_time IS NOT NULL AND request_time IS NOT NULL
+  AND (response_time < approval_time OR response_time < request_time)
 """
 
 # Size and owner of every group.

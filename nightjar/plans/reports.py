@@ -38,7 +38,7 @@ from nightjar.operators.totals import (
     join_approvals_requests as _pairs,
 )
 from nightjar.plans import jobs
-from nightjar.plans.logs import first_run_logs
+from nightjar.plans.logs import FirstRunLogs
 from nightjar.schemas import APPROVALS_LOG
 from nightjar.session import materialize, scratch_folder
 from nightjar.sources.archive import ArchiveTables
@@ -151,7 +151,7 @@ def shift_to_local(
 ) -> DataFrame:
     """Every stored date-time moved to reporting-local wall clock, with its attribute name."""
     store = _store(spark, store_path)
-    names = F.broadcast(store.attribute_defs.select(F.col("Key").alias("AttributeKey"), F.col("Name").alias("Attribute")))
+    names = store.attribute_defs.select(F.col("Key").alias("AttributeKey"), F.col("Name").alias("Attribute"))
     return store.value_datetime.join(names, "AttributeKey", "left").select(
         "ObjectKey", "Attribute", local_time(F.col("ValueDateTime"), offset_hours, keep_seconds).alias("LocalTime")
     )
@@ -263,7 +263,7 @@ def daily_totals(
 
 
 def _logs(spark, store_path, offset_hours=0):
-    return first_run_logs(_store(spark, store_path), ArchiveConfig(offset_hours=offset_hours))
+    return FirstRunLogs(_store(spark, store_path), ArchiveConfig(offset_hours=offset_hours))
 
 
 def _day(as_of: dt.date, days_back: int) -> dt.date:
@@ -271,26 +271,27 @@ def _day(as_of: dt.date, days_back: int) -> dt.date:
 
 
 def join_approvals_requests(spark: SparkSession, store_path: str) -> DataFrame:
-    req, app = _logs(spark, store_path)
+    logs = _logs(spark, store_path)
+    req, app = logs.requests, logs.approvals
     return _pairs(app, req)
 
 
 def filter_days_back(
     spark: SparkSession, store_path: str, as_of: dt.date = DEFAULT_AS_OF, days_back: int = 1
 ) -> DataFrame:
-    req, _ = _logs(spark, store_path)
+    req = _logs(spark, store_path).requests
     return _days_back(req, "RequestTime", _day(as_of, days_back))
 
 
 def exclude_service_accounts(
     spark: SparkSession, store_path: str, names: Sequence[str] = SERVICE_ACCOUNTS
 ) -> DataFrame:
-    req, _ = _logs(spark, store_path)
+    req = _logs(spark, store_path).requests
     return _exclude(req, names)
 
 
 def count_requests(spark: SparkSession, store_path: str, as_of: dt.date = DEFAULT_AS_OF, days_back: int = 1) -> DataFrame:
-    req, _ = _logs(spark, store_path)
+    req = _logs(spark, store_path).requests
     return _count_requests(req, _day(as_of, days_back)).select("Date", "AllRequests")
 
 
@@ -301,22 +302,24 @@ def count_user_requests(
     days_back: int = 1,
     names: Sequence[str] = SERVICE_ACCOUNTS,
 ) -> DataFrame:
-    req, _ = _logs(spark, store_path)
+    req = _logs(spark, store_path).requests
     return _count_requests(req, _day(as_of, days_back), names).select("Date", "UserRequests")
 
 
 def count_approvals(spark: SparkSession, store_path: str, as_of: dt.date = DEFAULT_AS_OF, days_back: int = 1) -> DataFrame:
-    _, app = _logs(spark, store_path)
+    app = _logs(spark, store_path).approvals
     return _count_approvals(app, _day(as_of, days_back))
 
 
 def approval_latency_hours(spark: SparkSession, store_path: str) -> DataFrame:
-    req, app = _logs(spark, store_path)
+    logs = _logs(spark, store_path)
+    req, app = logs.requests, logs.approvals
     return _latency(_pairs(app, req))
 
 
 def _latency_count(spark, store_path, as_of, days_back, column):
-    req, app = _logs(spark, store_path)
+    logs = _logs(spark, store_path)
+    req, app = logs.requests, logs.approvals
     return count_latencies(app, req, _day(as_of, days_back)).select("Date", column)
 
 
@@ -343,13 +346,14 @@ def daily_totals_range(
     last: dt.date | None = None,
     offset_hours: int = 0,
 ) -> DataFrame:
-    req, app = _logs(spark, store_path, offset_hours)
+    logs = _logs(spark, store_path, offset_hours)
+    req, app = logs.requests, logs.approvals
     return _range(spark, req, app, first, last)
 
 
 def request_history(spark: SparkSession, store_path: str, offset_hours: int = 0) -> DataFrame:
     """The request log a first run writes, planned without writing anything."""
-    req, _ = _logs(spark, store_path, offset_hours)
+    req = _logs(spark, store_path, offset_hours).requests
     return req
 
 
@@ -387,7 +391,7 @@ def cast_to_text(spark: SparkSession, store_path: str, offset_hours: int = 0) ->
 def day_boundary_diff(spark: SparkSession, store_path: str) -> DataFrame:
     """Midnights crossed between each finished request's creation and its commit (UTC as stored)."""
     store = _store(spark, store_path)
-    req, _ = _logs(spark, store_path)
+    req = _logs(spark, store_path).requests
     created = eav.attribute_key(store, "CreatedTime")
     committed = eav.attribute_key(store, "CommittedTime")
     times = (

@@ -40,16 +40,3 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread_for_cpu(df):
-    """``df`` over at least as many partitions as the session has cores, for CPU-heavy steps.
-
-    A store table kept in a few large Parquet row groups is read by a few tasks; parsing XML in
-    those tasks would leave most cores idle.  When the input already has enough partitions, as
-    on a cluster reading many files, ``df`` is returned unchanged and no shuffle is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

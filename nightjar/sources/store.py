@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -56,6 +57,18 @@ def read_table(spark: SparkSession, path: str, name: str, schema: StructType | N
     return spark.read.schema(declared).parquet(location)
 
 
+def check_files(spark: SparkSession, path: str, name: str) -> None:
+    """Fail if any file of a table has a column of another type, or one that is not declared."""
+    location = f"{path.rstrip('/')}/{name}.parquet"
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(location).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatch(f"{name}: its files have columns of different types") from error
+    _check_schema(name, merged, STORE_TABLES[name])
+
+
 def stream_location(spark: SparkSession, path: str, name: str) -> str:
     """Where a file stream finds table ``name``: its folder, or a pattern matching its single file.
 
@@ -92,11 +105,9 @@ def flag_rows(store: Store, name: str) -> DataFrame:
         flagged = rows.join(repeated, key, "left")
         return flagged.select(*rows.columns, (F.col(key).isNull() | F.col("_rep").isNotNull()).alias("_bad"))
     data_type = VALUE_TABLES[name][2]
-    # The dictionary is a fixed list of attribute definitions, so broadcasting it is safe.
-    dictionary = F.broadcast(
-        store.attribute_defs.select(
-            F.col("Key").alias("AttributeKey"), (F.col("DataType") == F.lit(data_type)).alias("_typed")
-        )
+    # One row per key, so that a repeated definition does not repeat the value rows.
+    dictionary = store.attribute_defs.groupBy(F.col("Key").alias("AttributeKey")).agg(
+        F.bool_or(F.col("DataType") == F.lit(data_type)).alias("_typed")
     )
     known = store.objects.select(F.col("ObjectKey").alias("_object"), F.lit(True).alias("_known")).dropDuplicates(
         ["_object"]
@@ -124,6 +135,8 @@ def scan_store(spark: SparkSession, path: str, quarantine: str | None = None) ->
     table: ``table_name, rows_read, rows_bad, rows_kept``.  With a quarantine, rows are flagged
     once: the bad rows are written, and their counts are read back from what was written.
     """
+    for name in STORE_TABLES:
+        check_files(spark, path, name)
     store = read_store(spark, path)
     if not quarantine:
         counts = [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from helpers import rows
 from nightjar.operators.ordering import sequence_within, sessions, top_k_per_group
-from nightjar.operators.skew import lookup_join
+from nightjar.operators.skew import hot_keys, lookup_join
 
 
 def _facts(spark, n=3000, seed=7):
@@ -27,7 +27,7 @@ def test_lookup_join_matches_plain_join(spark):
     facts = _facts(spark)
     lookup = spark.createDataFrame([(k, f"name{k}") for k in range(1, 50)], "k long, name string")
     for how in ("inner", "left"):
-        got = lookup_join(facts, "key", lookup, "k", how, limit=3, salts=5)
+        got = lookup_join(facts, "key", lookup, "k", how, rows_per_task=20)
         want = facts.join(lookup, facts["key"] == lookup["k"], how).select("id", "key", "name")
         assert rows(got.collect()) == rows(want.collect())
 
@@ -99,7 +99,7 @@ def test_lookup_join_spreads_a_hot_key(spark):
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        joined = lookup_join(facts, "key", lookup, "k", "inner", limit=3, salts=8)
+        joined = lookup_join(facts, "key", lookup, "k", "inner", rows_per_task=20)
         tasks = joined.where(F.col("key") == 4).select(F.spark_partition_id().alias("p")).distinct().count()
         plain = facts.join(lookup, facts["key"] == lookup["k"]).where(F.col("key") == 4)
         plain_tasks = plain.select(F.spark_partition_id().alias("p")).distinct().count()
@@ -108,3 +108,8 @@ def test_lookup_join_spreads_a_hot_key(spark):
             spark.conf.set(k, v)
     assert plain_tasks == 1
     assert tasks >= 4
+
+
+def test_a_larger_key_gets_more_salts(spark):
+    facts = spark.createDataFrame([(1,)] * 100 + [(2,)] * 1000 + [(3,)] * 10 + [(None,)] * 500, "key long")
+    assert {(r._hot_key, r._salts) for r in hot_keys(facts, "key", 50).collect()} == {(1, 2), (2, 20)}
