@@ -57,6 +57,14 @@ def grams_by_order(words: np.ndarray, counts: np.ndarray, order: int) -> list[np
     return found
 
 
+def distinct_grams(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of all orders, sorted, and how often each occurs."""
+    found = [np.unique(g[g != 0], return_counts=True) for g in grams]
+    hashes, counts = (np.concatenate(part) for part in zip(*found))
+    in_order = np.argsort(hashes)
+    return hashes[in_order], counts[in_order]
+
+
 def packed(values: np.ndarray) -> bytes:
     """Integers byte by byte, all highest bytes first, so that equal bytes lie together."""
     return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
@@ -94,8 +102,7 @@ def score_documents(documents: DataFrame, order: int = 3, factor: float = 0.4) -
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in blocks(batches):
-            grams = np.concatenate(grams_by_order(*words_by_text(texts_of(rows)), order))
-            hashes, counts = np.unique(grams, return_counts=True)
+            hashes, counts = distinct_grams(grams_by_order(*words_by_text(texts_of(rows)), order))
             cuts = np.searchsorted(hashes, np.arange(1, shards, dtype=np.uint64) * np.uint64((1 << 64) // shards))
             sent = [(shard, block, packed(np.diff(h, prepend=np.uint64(0))), packed(c.astype("<u4")))
                     for shard, (h, c) in enumerate(zip(np.split(hashes, cuts), np.split(counts, cuts))) if len(h)]
@@ -126,9 +133,11 @@ def score_documents(documents: DataFrame, order: int = 3, factor: float = 0.4) -
         found = pd.DataFrame({"doc_id": rows["doc_id"], "n_words": counts, "log_score": 0.0, "n_single": 0})
         if len(words):
             grams = grams_by_order(words, counts, order)
-            _, place = np.unique(np.concatenate(grams), return_inverse=True)
-            total = np.concatenate([unpacked(t, "<u8") for t in answers.sort_values("shard")["totals"]])[place]
-            scores, single = backoff_scores(grams, np.split(total, order), factor)
+            hashes, _ = distinct_grams(grams)
+            totals = np.concatenate([unpacked(t, "<u8") for t in answers.sort_values("shard")["totals"]])
+            # Where a text is too short for an n-gram, any total will do: it is not looked at.
+            found_totals = [totals[np.minimum(np.searchsorted(hashes, g), len(totals) - 1)] for g in grams]
+            scores, single = backoff_scores(grams, found_totals, factor)
             text = np.repeat(np.arange(len(counts)), counts)
             found["log_score"] = np.bincount(text, weights=scores, minlength=len(counts))
             found["n_single"] = np.bincount(text, weights=single, minlength=len(counts)).astype(np.int64)
