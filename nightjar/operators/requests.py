@@ -62,12 +62,13 @@ def request_log_rows(
     store: Store,
     staged: DataFrame,
     cfg: ArchiveConfig = ArchiveConfig(),
-    statuses: Iterable[str] = TERMINAL_STATUSES,
+    statuses: Iterable[str] | None = TERMINAL_STATUSES,
 ) -> DataFrame:
     """New request-log rows for the staged requests that have reached a final status.
 
     Only the value rows that feed the nine pivoted attributes are read.  The final-status test
     runs inside the pivot's aggregation, so the staged rows are shuffled once, by ObjectKey.
+    With ``statuses`` None, every staged request has a row, open ones too.
     """
     long = flatten_entities(
         store,
@@ -75,11 +76,14 @@ def request_log_rows(
         "requests",
         cfg.offset_hours,
         cfg.keep_seconds,
-        wanted=list(REQUEST_PIVOT_ATTRIBUTES),
+        wanted=[*REQUEST_PIVOT_ATTRIBUTES, *(["ObjectKey"] if statuses is None else [])],
         rows_per_task=cfg.rows_per_task,
     )
-    wide = pivot_attributes(long, REQUEST_PIVOT_ATTRIBUTES, {"_final": terminal_condition(statuses)})
-    finished = wide.where(F.col("_final")).drop("_final")
+    if statuses is None:
+        finished = pivot_attributes(long, REQUEST_PIVOT_ATTRIBUTES)
+    else:
+        wide = pivot_attributes(long, REQUEST_PIVOT_ATTRIBUTES, {"_final": terminal_condition(statuses)})
+        finished = wide.where(F.col("_final")).drop("_final")
     return backfill_object_id(project_request_log(finished), store.objects).select(*REQUESTS_LOG.fieldNames())
 
 

@@ -44,8 +44,6 @@ def archive_requests(store: Store, archive: ArchiveTables, cfg: ArchiveConfig =
     current = archive.read("requests_log")
     if current.where(F.col("ObjectID").isNull()).limit(1).count():
         archive.replace("requests_log", backfill_object_id(current, store.objects))
-    # One delta per night: fold them into a base now and then so reads stay cheap.
-    archive.compact("requests_log")
 
 
 def archive_approvals(store: Store, archive: ArchiveTables, cfg: ArchiveConfig = ArchiveConfig()) -> None:

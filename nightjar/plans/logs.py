@@ -70,17 +70,22 @@ def request_details(
     return resolve_detail_names(merged, store).select(*REQUEST_DETAILS.fieldNames())
 
 
-def approvals_log(store: Store, old_log: DataFrame | None = None, cfg: ArchiveConfig = ArchiveConfig()) -> DataFrame:
+def approvals_log(store: Store, old_log: DataFrame | None = None, cfg: ArchiveConfig = ArchiveConfig(),
+                  only: DataFrame | None = None) -> DataFrame:
     """The approval log after registering new responses and refreshing every staged one.
 
     Every named approval and response is staged on every run, so logged responses that are still
-    in the store are refreshed; purged ones keep their row.
+    in the store are refreshed; purged ones keep their row.  ``only`` limits the new responses to
+    the ObjectKeys it lists.
     """
     # Staged objects feed registration, values and links: compute them once.
     staged = materialize(staged_objects(store, cfg.approval_types, None, cfg.display_name_key))
     spark = store.objects.sparkSession
     log = old_log if old_log is not None else _empty(spark, APPROVALS_LOG)
-    target = log.unionByName(register_responses(response_keys(store, staged), log))
+    responses = response_keys(store, staged)
+    if only is not None:
+        responses = responses.join(only.select("ObjectKey"), "ObjectKey", "left_semi")
+    target = log.unionByName(register_responses(responses, log))
     # Values are only needed for objects that have a log row.
     values = approval_values(store, staged.join(target.select("ObjectKey"), "ObjectKey", "left_semi"), cfg)
     links = link_response_to_request(store, staged)

@@ -18,8 +18,10 @@ from nightjar.config import SERVICE_ACCOUNTS, ArchiveConfig
 from nightjar.functions.text import norm_text
 from nightjar.functions.time import ntz_micros
 from nightjar.operators.eav import attribute_key
+from nightjar.operators.requests import request_log_rows
 from nightjar.operators.totals import is_user_request
-from nightjar.plans.logs import first_run_logs
+from nightjar.plans.logs import approvals_log, first_run_logs, staged_requests
+from nightjar.session import materialize
 from nightjar.sources.store import Store, read_store
 
 # Known when the request is made; the final status is an outcome of the decision and is left out.
@@ -88,8 +90,11 @@ def fit_and_score(features: DataFrame) -> DataFrame:
 def rejection_model(spark: SparkSession, store_path: str) -> DataFrame:
     """Rejection score of every decided response's request, learned from earlier responses."""
     store = read_store(spark, store_path)
-    req, app = first_run_logs(store, ArchiveConfig())
-    return fit_and_score(time_split(rejection_features(store, req, app)))
+    # Open requests are the ones worth scoring, so requests in any status have features.
+    requests = request_log_rows(store, staged_requests(store, None), statuses=None)
+    # Fitting passes over the features many times.
+    features = materialize(rejection_features(store, requests, approvals_log(store)))
+    return fit_and_score(time_split(features))
 
 
 def _daily_counts(requests_log: DataFrame, approvals_log: DataFrame) -> DataFrame:

@@ -19,13 +19,13 @@ from nightjar.config import (
     TERMINAL_STATUSES,
     ArchiveConfig,
 )
-from nightjar.functions.time import local_time
+from nightjar.functions.time import day_range, local_time
 from nightjar.operators import eav
 from nightjar.operators.approvals import link_response_to_request as _link
 from nightjar.operators.approvals import register_responses as _register
 from nightjar.operators.approvals import response_keys
 from nightjar.operators.requests import project_request_log as _project
-from nightjar.operators.requests import request_parameters, xml_parameter_values
+from nightjar.operators.requests import request_log_rows, request_parameters, xml_parameter_values
 from nightjar.operators.totals import (
     BUCKET_COLUMNS,
     approval_latency_hours as _latency,
@@ -38,7 +38,7 @@ from nightjar.operators.totals import (
     join_approvals_requests as _pairs,
 )
 from nightjar.plans import jobs
-from nightjar.plans.logs import FirstRunLogs
+from nightjar.plans.logs import FirstRunLogs, approvals_log, staged_requests
 from nightjar.schemas import APPROVALS_LOG
 from nightjar.session import materialize, scratch_folder
 from nightjar.sources.archive import ArchiveTables
@@ -270,6 +270,18 @@ def _day(as_of: dt.date, days_back: int) -> dt.date:
     return as_of - dt.timedelta(days=days_back)
 
 
+def _created_on(store, day: dt.date) -> DataFrame:
+    """Objects with a CreatedTime on ``day``; the filter reaches the scan of the date-times."""
+    created = F.col("AttributeKey") == F.lit(eav.attribute_key(store, "CreatedTime"))
+    return store.value_datetime.where(created & day_range(F.col("ValueDateTime"), day)).select("ObjectKey")
+
+
+def _requests_on(store, day: dt.date) -> DataFrame:
+    """First-run log rows of the requests that can have been made on ``day``, and few others."""
+    staged = staged_requests(store, None).join(_created_on(store, day), "ObjectKey", "left_semi")
+    return request_log_rows(store, staged)
+
+
 def join_approvals_requests(spark: SparkSession, store_path: str) -> DataFrame:
     logs = _logs(spark, store_path)
     req, app = logs.requests, logs.approvals
@@ -279,8 +291,8 @@ def join_approvals_requests(spark: SparkSession, store_path: str) -> DataFrame:
 def filter_days_back(
     spark: SparkSession, store_path: str, as_of: dt.date = DEFAULT_AS_OF, days_back: int = 1
 ) -> DataFrame:
-    req = _logs(spark, store_path).requests
-    return _days_back(req, "RequestTime", _day(as_of, days_back))
+    day = _day(as_of, days_back)
+    return _days_back(_requests_on(_store(spark, store_path), day), "RequestTime", day)
 
 
 def exclude_service_accounts(
@@ -291,8 +303,8 @@ def exclude_service_accounts(
 
 
 def count_requests(spark: SparkSession, store_path: str, as_of: dt.date = DEFAULT_AS_OF, days_back: int = 1) -> DataFrame:
-    req = _logs(spark, store_path).requests
-    return _count_requests(req, _day(as_of, days_back)).select("Date", "AllRequests")
+    day = _day(as_of, days_back)
+    return _count_requests(_requests_on(_store(spark, store_path), day), day).select("Date", "AllRequests")
 
 
 def count_user_requests(
@@ -302,13 +314,13 @@ def count_user_requests(
     days_back: int = 1,
     names: Sequence[str] = SERVICE_ACCOUNTS,
 ) -> DataFrame:
-    req = _logs(spark, store_path).requests
-    return _count_requests(req, _day(as_of, days_back), names).select("Date", "UserRequests")
+    day = _day(as_of, days_back)
+    return _count_requests(_requests_on(_store(spark, store_path), day), day, names).select("Date", "UserRequests")
 
 
 def count_approvals(spark: SparkSession, store_path: str, as_of: dt.date = DEFAULT_AS_OF, days_back: int = 1) -> DataFrame:
-    app = _logs(spark, store_path).approvals
-    return _count_approvals(app, _day(as_of, days_back))
+    store, day = _store(spark, store_path), _day(as_of, days_back)
+    return _count_approvals(approvals_log(store, only=_created_on(store, day)), day)
 
 
 def approval_latency_hours(spark: SparkSession, store_path: str) -> DataFrame:
@@ -318,9 +330,11 @@ def approval_latency_hours(spark: SparkSession, store_path: str) -> DataFrame:
 
 
 def _latency_count(spark, store_path, as_of, days_back, column):
-    logs = _logs(spark, store_path)
-    req, app = logs.requests, logs.approvals
-    return count_latencies(app, req, _day(as_of, days_back)).select("Date", column)
+    store, day = _store(spark, store_path), _day(as_of, days_back)
+    app = materialize(_days_back(approvals_log(store, only=_created_on(store, day)), "ApprovalTime", day))
+    answered = app.select(F.col("Request").alias("ObjectKey"))
+    req = request_log_rows(store, staged_requests(store, None).join(answered, "ObjectKey", "left_semi"))
+    return count_latencies(app, req, day).select("Date", column)
 
 
 def count_latency_le12(spark: SparkSession, store_path: str, as_of: dt.date = DEFAULT_AS_OF, days_back: int = 1) -> DataFrame:

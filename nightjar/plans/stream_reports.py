@@ -50,8 +50,8 @@ def stream_daily_totals(spark: SparkSession, store_path: str, max_files_per_trig
     jobs.archive_approvals(store, archive)
     query = start_totals_stream(
         spark,
-        f"{root}/archive/requests_log/v*/*.parquet",
-        f"{root}/archive/approvals_log/v*/*.parquet",
+        f"{root}/archive/requests_log/v*/range=*/*.parquet",
+        f"{root}/archive/approvals_log/v*/range=*/*.parquet",
         f"{root}/totals",
         f"{root}/checkpoint",
         max_files_per_trigger=max_files_per_trigger,

@@ -1,17 +1,18 @@
-"""The four archive tables, stored as Parquet with all-or-nothing writes.
+"""The four archive tables, stored as Parquet with all-or-nothing writes of what changed.
 
 Plain Parquet has no transactions: an overwrite deletes the old files before writing new ones,
 and a job that dies half way leaves a partial table behind.  Each archive table is therefore a
-folder of numbered *versions*.  A version is a complete Parquet write of either
+folder of numbered *versions*, and each version holds one sub-folder for every range of
+ObjectKeys it writes.  A version is either
 
-* a ``base``: the full contents of the table, or
-* a ``delta``: rows appended on top of the newest base.
+* a ``base``: the full contents of its ranges, or
+* a ``delta``: rows added to its ranges.
 
 Spark's file committer writes ``_SUCCESS`` into a version folder only after every task has
-committed, so a version without it is an interrupted write and readers ignore it.  Readers take
-the newest committed base plus every committed delta after it.  A new version never touches an
-older one, so a job can read a table and write its next version in the same plan, and a rerun
-after a failure starts again from the last committed state.
+committed, so a version without it is an interrupted write and readers ignore it.  Readers take,
+for every range, the newest committed base plus the committed deltas after it.  A new version
+never touches an older one, so a job can read a table and write its next version in the same
+plan, and a rerun after a failure starts again from the last committed state.
 
 Older versions are kept; they let a run be inspected or rolled back, and the library never
 deletes a folder it did not create in the same run.
@@ -22,58 +23,52 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightjar.schemas import ARCHIVE_TABLES
 
 _VERSION = re.compile(r"^v(\d{8})-(base|delta)$")
+KEYS_PER_RANGE = 1_000_000
 
 
 class ArchiveTables:
-    """Read and write the archive tables under one root folder (any Hadoop file system)."""
+    """Read and write the archive tables under one root folder (any Hadoop file system).
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType] | None = None):
+    ``keys_per_range`` must stay the same for the life of an archive.  Tables without an
+    ObjectKey hold a row for each day or hour; they are one range and always written whole.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType] | None = None,
+                 keys_per_range: int = KEYS_PER_RANGE):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(schemas or ARCHIVE_TABLES)
+        self.keys_per_range = keys_per_range
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     # ------------------------------------------------------------ listing
 
-    def _names(self, table: str) -> list[tuple[int, str]]:
-        """(number, kind) of every version folder of ``table``, newest first, from one listing."""
-        folder = self._Path(f"{self.root}/{table}")
-        if not self._fs.exists(folder):
-            return []
-        out = []
-        for status in self._fs.listStatus(folder):
-            m = _VERSION.match(status.getPath().getName())
-            if m and status.isDirectory():
-                out.append((int(m.group(1)), m.group(2)))
-        return sorted(out, reverse=True)
-
-    def _committed(self, table: str, number: int, kind: str) -> bool:
-        return self._fs.exists(self._Path(f"{self.root}/{table}/v{number:08d}-{kind}/_SUCCESS"))
+    def _found(self, pattern: str) -> list[tuple[str, str]]:
+        """(folder, name) of everything under the root that matches ``pattern``."""
+        found = self._fs.globStatus(self._Path(f"{self.root}/{pattern}")) or []
+        return [(f.getPath().getParent().getName(), f.getPath().getName()) for f in found]
 
     def live_paths(self, table: str) -> list[str]:
-        """Folders that make up the current contents of ``table``, oldest first.
-
-        Walks back from the newest version and stops at the first committed base, so the number
-        of commit checks does not grow with the table's history.
-        """
-        live = []
-        for number, kind in self._names(table):
-            if not self._committed(table, number, kind):
-                continue
-            live.append(f"{self.root}/{table}/v{number:08d}-{kind}")
-            if kind == "base":
-                break
+        """Folders that make up the current contents of ``table``, oldest first."""
+        committed = {version for version, _ in self._found(f"{table}/v*/_SUCCESS")}
+        live, complete = [], set()
+        for version, part in sorted(self._found(f"{table}/v*/range=*"), reverse=True):
+            if version in committed and part not in complete:
+                live.append(f"{self.root}/{table}/{version}/{part}")
+                if version.endswith("-base"):
+                    complete.add(part)
         return list(reversed(live))
 
     def exists(self, table: str) -> bool:
-        return bool(self.live_paths(table))
+        return bool(self._found(f"{table}/v*/_SUCCESS"))
 
     # ------------------------------------------------------------ reading
 
@@ -88,35 +83,50 @@ class ArchiveTables:
     # ------------------------------------------------------------ writing
 
     def _next(self, table: str) -> int:
-        names = self._names(table)
-        return (names[0][0] + 1) if names else 1
-
-    def _write(self, table: str, df: DataFrame, kind: str) -> str:
-        schema = self.schemas[table]
-        path = f"{self.root}/{table}/v{self._next(table):08d}-{kind}"
-        df.select(*schema.fieldNames()).write.mode("errorifexists").parquet(path)
-        return path
+        versions = (_VERSION.match(name) for _, name in self._found(f"{table}/v*"))
+        return max((int(v.group(1)) for v in versions if v), default=0) + 1
 
-    def append(self, table: str, df: DataFrame) -> str:
-        """Add ``df`` to ``table`` as one all-or-nothing delta."""
-        return self._write(table, df, "delta")
+    def _in_ranges(self, table: str, df: DataFrame) -> DataFrame:
+        """The table's columns of ``df`` and the ``range`` of each row."""
+        names = self.schemas[table].fieldNames()
+        number = F.expr(f"ObjectKey div {self.keys_per_range}") if "ObjectKey" in names else F.lit(0)
+        return df.select(*names, number.cast("bigint").alias("range"))
 
-    def replace(self, table: str, df: DataFrame) -> str:
+    def _write(self, table: str, rows: DataFrame, kind: str, folders: list[int] = ()) -> None:
+        path = f"{self.root}/{table}/v{self._next(table):08d}-{kind}"
+        for number in folders:  # a folder that stays without files says that the range has no rows any more
+            self._fs.mkdirs(self._Path(f"{path}/range={number}"))
+        together = rows.hint("rebalance", F.col("range"))
+        together.write.mode("append" if folders else "errorifexists").partitionBy("range").parquet(path)
+
+    def _changed(self, table: str, rows: DataFrame) -> tuple[list[int], list[int]]:
+        """Ranges in which ``rows`` differ from the current ones: those with rows, and those left without."""
+        names = self.schemas[table].fieldNames()
+        # The hash skips nulls, so their places are hashed too.
+        row = F.xxhash64(*names, *[F.col(c).isNull() for c in names]).cast("decimal(20,0)")
+        digests = lambda df: df.groupBy("range").agg(F.struct(F.count(F.lit(1)), F.sum(row)).alias("digest"))
+        old = digests(self._in_ranges(table, self.read(table))).withColumnRenamed("digest", "old")
+        differ = digests(rows).join(old, "range", "full").where(~F.col("digest").eqNullSafe(F.col("old")))
+        found = differ.select("range", F.col("digest").isNotNull().alias("filled")).collect()
+        return [r["range"] for r in found if r.filled], [r["range"] for r in found if not r.filled]
+
+    def append(self, table: str, df: DataFrame) -> None:
+        """Add ``df`` to ``table`` in one all-or-nothing write."""
+        self._write(table, self._in_ranges(table, df), "delta")
+
+    def replace(self, table: str, df: DataFrame) -> None:
         """Make ``df`` the whole contents of ``table`` in one all-or-nothing write.
 
-        ``df`` may read the current version of the same table: older versions stay in place.
-        """
-        return self._write(table, df, "base")
-
-    def compact(self, table: str, max_deltas: int = 30) -> bool:
-        """Fold the live deltas of ``table`` into a new base once there are more than ``max_deltas``.
-
-        A table appended to every night would otherwise make every read open one more folder per
-        night.  Returns True when a new base was written.
+        Only the ranges whose rows change are written, and nothing if none does.  ``df`` may read
+        the current version of the same table: older versions stay in place.  It is evaluated twice,
+        first to compare and then to write, so it must give the same rows both times.
         """
-        live = self.live_paths(table)
-        deltas = [p for p in live if p.endswith("-delta")]
-        if len(deltas) <= max_deltas:
-            return False
-        self.replace(table, self.read(table))
-        return True
+        rows = self._in_ranges(table, df)
+        if "ObjectKey" not in self.schemas[table].fieldNames():
+            self._write(table, rows, "base", [0])
+        elif not self.live_paths(table):
+            self._write(table, rows, "base")
+        else:
+            filled, emptied = self._changed(table, rows)
+            if filled or emptied:
+                self._write(table, rows.where(F.col("range").isin(filled)), "base", emptied)

@@ -79,9 +79,14 @@ def start_totals_stream(
         new = landing.read().where(F.col("_batch") == F.lit(batch_id))
         new_req = new.where(F.col("kind") == "request")
         new_app = new.where(F.col("kind") == "approval")
+        # A row that arrives again may have moved: the day it was counted on before changes too.
+        earlier = landing.read().where(F.col("_batch") < F.lit(batch_id)).join(
+            new.select("kind", "ObjectKey").distinct(), ["kind", "ObjectKey"], "left_semi"
+        )
         days = (
             new_req.select(F.to_date("RequestTime").alias("Date"))
             .unionByName(new_app.select(F.to_date("ApprovalTime").alias("Date")))
+            .unionByName(earlier.select(F.to_date(F.coalesce("RequestTime", "ApprovalTime")).alias("Date")))
             .unionByName(
                 app.join(new_req.select(F.col("ObjectKey").alias("Request")), "Request", "left_semi").select(
                     F.to_date("ApprovalTime").alias("Date")

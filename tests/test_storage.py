@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from nightjar.schemas import DAILY_TOTALS
+from conftest import data_dir
+from nightjar.plans import jobs
+from nightjar.schemas import APPROVALS_LOG, DAILY_TOTALS
 from nightjar.sources.archive import ArchiveTables
+from nightjar.sources.store import read_store
 from nightjar.streaming.landing import BatchLanding
 
 
@@ -24,7 +27,7 @@ def test_versions_and_interrupted_writes(spark, tmp_path):
     assert archive.read("daily_totals").count() == 5
     # A version folder without _SUCCESS, as a job killed during its commit leaves it.
     broken = f"{archive.root}/daily_totals/v{archive._next('daily_totals'):08d}-base"
-    _totals(spark, 7).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(broken)
+    _totals(spark, 7).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{broken}/range=0")
     assert archive.read("daily_totals").count() == 5
     # The next write takes a new number and replaces everything before it.
     archive.replace("daily_totals", archive.read("daily_totals").where(F.col("AllRequests") > 0))
@@ -41,12 +44,35 @@ def test_landing_writes_each_batch_once(spark, tmp_path):
     assert sorted(r._batch for r in rows.select("_batch").distinct().collect()) == [0, 1]
 
 
-def test_compaction_keeps_rows(spark, tmp_path):
-    archive = ArchiveTables(spark, str(tmp_path))
-    for _ in range(4):
-        archive.append("daily_totals", _totals(spark, 2))
-    assert not archive.compact("daily_totals", max_deltas=4)
-    archive.append("daily_totals", _totals(spark, 2))
-    assert archive.compact("daily_totals", max_deltas=4)
-    assert len(archive.live_paths("daily_totals")) == 1
-    assert archive.read("daily_totals").count() == 10
+def _log(spark, keys, decision):
+    fields = [F.col("id").alias("ObjectKey") if f.name == "ObjectKey" else
+              (F.lit(decision) if f.name == "Decision" else F.lit(None)).cast(f.dataType).alias(f.name)
+              for f in APPROVALS_LOG.fields]
+    return spark.createDataFrame([(k,) for k in keys], "id long").select(*fields)
+
+
+def test_replace_writes_only_changed_ranges(spark, tmp_path):
+    archive = ArchiveTables(spark, str(tmp_path), keys_per_range=10)
+    archive.replace("approvals_log", _log(spark, [1, 2, 11, 12, 25], "Approved"))
+    first = archive.live_paths("approvals_log")
+    assert len(first) == 3
+    archive.replace("approvals_log", archive.read("approvals_log"))
+    assert archive.live_paths("approvals_log") == first
+    # One changed row, one added row and one range left without rows; the range of 1 and 2 stays.
+    rows = _log(spark, [1, 2, 12, 13], "Approved").unionByName(_log(spark, [11], "Rejected"))
+    archive.replace("approvals_log", rows)
+    assert first[0] in archive.live_paths("approvals_log") and first[1] not in archive.live_paths("approvals_log")
+    found = archive.read("approvals_log").select("ObjectKey", "Decision").collect()
+    assert sorted(map(tuple, found)) == [(1, "Approved"), (2, "Approved"), (11, "Rejected"), (12, "Approved"), (13, "Approved")]
+    archive.append("approvals_log", _log(spark, [3, 26], "Approved"))
+    assert archive.read("approvals_log").count() == 7
+
+
+def test_rerun_of_the_jobs_writes_no_rows(spark, tmp_path):
+    store, archive = read_store(spark, data_dir("sf0.001")), ArchiveTables(spark, str(tmp_path), keys_per_range=500)
+    for _ in range(2):
+        jobs.archive_requests(store, archive)
+        jobs.archive_approvals(store, archive)
+        written = {t: archive.live_paths(t) for t in ("requests_log", "request_details", "approvals_log")}
+        assert all(len(paths) > 1 for paths in written.values())
+        assert all("/v00000001-" in path for paths in written.values() for path in paths)
