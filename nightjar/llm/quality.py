@@ -1,7 +1,7 @@
 """Quality rules for web documents: counts within the text, and lines repeated across a host.
 
-A line that a large share of a host's documents carry is navigation, not content.  Such lines are
-taken out, and a document that has little left without them is rejected.
+A line that many documents of a host carry is navigation, not content, however large the host is.
+Such lines are taken out, and a document that has little left without them is rejected.
 """
 
 from __future__ import annotations
@@ -83,20 +83,16 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.lower(stripped(line)))
 
 
-def removed_lines(documents: DataFrame, host: str = "source", max_share: float = 0.1,
-                  min_docs: int = 10) -> DataFrame:
+def removed_lines(documents: DataFrame, host: str = "source", min_docs: int = 10) -> DataFrame:
     """Per document the lines it loses to its host's limit: ``doc_id``, ``removed``, ``removed_words``.
 
-    A line is above the limit if at least ``min_docs`` documents and more than ``max_share`` of the
-    host's documents carry it.  The document with the smallest ``doc_id`` keeps it.
+    A line is above the limit if at least ``min_docs`` documents of the host carry it.  The document
+    with the smallest ``doc_id`` keeps it.
     """
     lines = host_lines(documents, host)
-    hosts = documents.groupBy(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")).agg(
-        F.count("*").alias("host_docs"))
     counts = lines.select("doc_id", "host", F.explode(F.array_distinct("lines.line")).alias("line")).groupBy(
         "host", "line").agg(F.count("*").alias("docs"), F.min("doc_id").alias("keeper"))
-    above = counts.filter(F.col("docs") >= min_docs).join(hosts, "host").filter(
-        F.col("docs") > F.col("host_docs") * max_share).select("host", "line", "keeper")
+    above = counts.filter(F.col("docs") >= min_docs).select("host", "line", "keeper")
     found = lines.select("doc_id", "host", F.explode("lines").alias("own")).select(
         "doc_id", "host", "own.line", "own.words").join(above, ["host", "line"])
     return found.filter(~F.col("doc_id").eqNullSafe(F.col("keeper"))).groupBy("doc_id").agg(
