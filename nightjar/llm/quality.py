@@ -43,18 +43,32 @@ def sorted_windows(words: Column, below: Column) -> Column:
     return F.when(F.size(words) < 3, F.array().cast("array<bigint>")).otherwise(F.sort_array(windows))
 
 
-def text_features(documents: DataFrame) -> DataFrame:
-    """``doc_id`` with word, symbol and repetition counts of every text; a null text has no words."""
+def host_name(host: str) -> Column:
+    """The host as text, empty if there is none."""
+    return F.coalesce(F.col(host).cast("string"), F.lit(""))
+
+
+def row_key(host: str) -> Column:
+    """Tells rows apart that have no ``doc_id`` or share one; rows alike in id, host and text are judged alike.
+
+    Keys are ordered by ``doc_id``, with rows without one last.
+    """
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("doc_id"),
+                    F.xxhash64(host_name(host), "text").alias("content"))
+
+
+def text_features(documents: DataFrame, host: str = "source") -> DataFrame:
+    """``row_key`` with word, symbol and repetition counts of every text; a null text has no words."""
     text = F.coalesce("text", F.lit(""))
     split = documents.select(
-        "doc_id",
+        row_key(host).alias("row_key"),
         F.when(stripped(text) == "", F.array().cast("array<string>"))
         .otherwise(F.split(stripped(text), BLANK_RUN)).alias("words"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         visible_lines(text).alias("lines"))
     below = F.expr("shiftleft(1L, length(bin(size(words)))) - 1")
     counted = split.withColumn("below", below).select(
-        "doc_id", "n_symbols", F.size("words").cast("long").alias("n_words"),
+        "row_key", "n_symbols", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         sorted_windows(F.col("words"), F.col("below")).alias("windows"), "below")
@@ -66,14 +80,14 @@ def text_features(documents: DataFrame) -> DataFrame:
         F.transform("places", lambda p, i: F.least(F.lit(3), F.coalesce(F.get("places", i + 1) - p, F.lit(3)))),
         F.lit(0).cast("long"), lambda total, words: total + words)
     # Stored, since a later filter on the counts would make Spark split the text for every word.
-    return materialize(repeated.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+    return materialize(repeated.select("row_key", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                                        covered.alias("n_repeat_words")))
 
 
 def host_lines(documents: DataFrame, host: str) -> DataFrame:
-    """``doc_id``, ``host`` and ``lines``: hash and word count of every normalised line."""
+    """``row_key``, ``host`` and ``lines``: hash and word count of every normalised line."""
     return documents.select(
-        "doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+        row_key(host).alias("row_key"), host_name(host).alias("host"),
         F.transform(visible_lines(F.coalesce("text", F.lit(""))), lambda line: F.struct(
             line_key(line).alias("line"),
             F.regexp_count(line, F.lit(VISIBLE + "+")).alias("words"))).alias("lines"))
@@ -84,48 +98,50 @@ def line_key(line: Column) -> Column:
 
 
 def removed_lines(documents: DataFrame, host: str = "source", min_docs: int = 10) -> DataFrame:
-    """Per document the lines it loses to its host's limit: ``doc_id``, ``removed``, ``removed_words``.
+    """Per row the lines it loses to its host's limit: ``row_key``, ``removed``, ``removed_words``.
 
     A line is above the limit if at least ``min_docs`` documents of the host carry it.  The document
-    with the smallest ``doc_id`` keeps it.
+    with the smallest ``row_key`` keeps it.
     """
     lines = host_lines(documents, host)
-    counts = lines.select("doc_id", "host", F.explode(F.array_distinct("lines.line")).alias("line")).groupBy(
-        "host", "line").agg(F.count("*").alias("docs"), F.min("doc_id").alias("keeper"))
+    counts = lines.select("row_key", "host", F.explode(F.array_distinct("lines.line")).alias("line")).groupBy(
+        "host", "line").agg(F.count("*").alias("docs"), F.min("row_key").alias("keeper"))
     above = counts.filter(F.col("docs") >= min_docs).select("host", "line", "keeper")
-    found = lines.select("doc_id", "host", F.explode("lines").alias("own")).select(
-        "doc_id", "host", "own.line", "own.words").join(above, ["host", "line"])
-    return found.filter(~F.col("doc_id").eqNullSafe(F.col("keeper"))).groupBy("doc_id").agg(
-        F.collect_set("line").alias("removed"), F.sum("words").alias("removed_words"))
+    found = lines.select("row_key", "host", F.posexplode("lines").alias("place", "own")).select(
+        "row_key", "host", "place", "own.line", "own.words").join(above, ["host", "line"])
+    # A set, since rows with the same key give the same lines again.
+    lost = found.filter(F.col("row_key") != F.col("keeper")).groupBy("row_key").agg(
+        F.collect_set(F.struct("place", "line", "words")).alias("lost"))
+    return lost.select("row_key", F.array_distinct("lost.line").alias("removed"), F.aggregate(
+        "lost.words", F.lit(0).cast("long"), lambda total, words: total + words).alias("removed_words"))
 
 
-def judge_documents(documents: DataFrame, **limits) -> DataFrame:
-    """``text_features`` with ``base_failed``, ``kept`` and the ``removed`` lines of each document.
+def judge_documents(documents: DataFrame, host: str = "source", **limits) -> DataFrame:
+    """``doc_id`` and ``text_features`` with ``base_failed``, ``kept`` and the ``removed`` lines of each row.
 
     ``base_failed``: fewer than 50 words, or more than half of them in repeated 3-word windows.
     ``kept`` is false then, and for a document that is left with fewer than 50 words by the lines it
-    loses (see ``removed_lines``, which takes ``limits``).  A document without host belongs to a
-    host of its own kind; rows that share a ``doc_id`` share the lines they lose.
+    loses (see ``removed_lines``, which takes ``limits``).  Documents without host belong to a host
+    of their own kind.  Every row is judged by its own text, whatever its ``doc_id``.
     """
-    removed = removed_lines(documents, **limits)
-    judged = text_features(documents).join(removed, "doc_id", "left")
+    removed = removed_lines(documents, host, **limits)
+    judged = text_features(documents, host).join(removed, "row_key", "left")
     n_words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
     depleted = F.coalesce(n_words - F.col("removed_words") < MIN_WORDS, F.lit(False))
-    return judged.withColumns({"base_failed": failed, "kept": ~failed & ~depleted}).drop("removed_words")
+    return judged.withColumns({"doc_id": F.col("row_key.doc_id"), "base_failed": failed, "kept": ~failed & ~depleted}).drop(
+        "removed_words")
 
 
-def apply_quality_rules(documents: DataFrame, **limits) -> DataFrame:
-    """The documents that pass, without the lines above their host's limit; columns stay the same.
-
-    Rows without ``doc_id`` cannot be judged one by one and are left out.
-    """
-    removed = unused_name(documents.columns, "removed")
-    passed = judge_documents(documents, **limits).filter("kept").select("doc_id", F.col("removed").alias(removed))
+def apply_quality_rules(documents: DataFrame, host: str = "source", **limits) -> DataFrame:
+    """The documents that pass, without the lines above their host's limit; columns stay the same."""
+    key, removed = (unused_name(documents.columns, name) for name in ("row_key", "removed"))
+    passed = judge_documents(documents, host, **limits).filter("kept").select(
+        F.col("row_key").alias(key), F.col("removed").alias(removed)).dropDuplicates([key])
     cleaned = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(
         removed, line_key(line))), "\n")
     text = F.when(F.col(removed).isNull(), F.col("text")).otherwise(cleaned)
-    return documents.join(passed.distinct(), "doc_id").withColumn("text", text).select(documents.columns)
+    return documents.withColumn(key, row_key(host)).join(passed, key).withColumn("text", text).select(documents.columns)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
