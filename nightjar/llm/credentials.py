@@ -93,7 +93,7 @@ def find_secrets(documents: DataFrame, models: DataFrame, min_ratio: float = 0.5
 
     Spans count code points and are ordered by start, then kind.  Pattern matches are always
     reported; a string of 20 characters or more is added as ``random`` if its ratio exceeds
-    ``min_ratio``, it has a digit, and no pattern match overlaps it.  A null text has no spans.
+    ``min_ratio`` and no pattern match overlaps it.  A null text has no spans.
     """
     text = F.col("text")
     none = F.array().cast(SPAN)
@@ -103,8 +103,7 @@ def find_secrets(documents: DataFrame, models: DataFrame, min_ratio: float = 0.5
         F.when(text.isNull(), none).otherwise(F.concat(
             F.filter(spans(text, ASSIGNED, "assign"), lambda s: F.length(s["value"]) >= MIN_VALUE),
             spans(text, ACCESS_KEY, "access"), spans(text, HEX, "hex"))).alias("base"),
-        F.when(text.isNull(), none).otherwise(F.filter(
-            spans(text, CANDIDATE, "random"), lambda s: s["value"].rlike("[0-9]"))).alias("candidates"))
+        F.when(text.isNull(), none).otherwise(spans(text, CANDIDATE, "random")).alias("candidates"))
     found = materialize(found.select("doc_id", "base", F.filter("candidates", lambda c: ~F.exists(
         "base", lambda b: (b["start"] < c["stop"]) & (c["start"] < b["stop"]))).alias("candidates")))
     values = found.select(F.explode("candidates.value").alias("value"))
