@@ -104,13 +104,14 @@ def find_secrets(documents: DataFrame, models: DataFrame, min_ratio: float = 0.5
             F.filter(spans(text, ASSIGNED, "assign"), lambda s: F.length(s["value"]) >= MIN_VALUE),
             spans(text, ACCESS_KEY, "access"), spans(text, HEX, "hex"))).alias("base"),
         F.when(text.isNull(), none).otherwise(spans(text, CANDIDATE, "random")).alias("candidates"))
-    found = materialize(found.select("doc_id", "base", F.filter("candidates", lambda c: ~F.exists(
+    # Rows may lack a doc_id or share one; their numbers stay the same once they are stored.
+    found = materialize(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "base", F.filter("candidates", lambda c: ~F.exists(
         "base", lambda b: (b["start"] < c["stop"]) & (c["start"] < b["stop"]))).alias("candidates")))
     values = found.select(F.explode("candidates.value").alias("value"))
     random = likelihood_ratios(values, models).filter(F.col("ratio") > min_ratio).select("value")
-    added = (found.select("doc_id", F.explode("candidates").alias("span")).join(random, F.col("span.value") == random["value"])
-             .groupBy("doc_id").agg(F.collect_set("span").alias("added")))
-    return found.join(added, "doc_id", "left").select(
+    added = (found.select("row", F.explode("candidates").alias("span")).join(random, F.col("span.value") == random["value"])
+             .groupBy("row").agg(F.collect_set("span").alias("added")))
+    return found.join(added, "row", "left").select(
         "doc_id", F.array_sort(F.concat("base", F.coalesce("added", none))).alias("spans"))
 
 
