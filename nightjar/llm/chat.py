@@ -30,9 +30,13 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def estimated_tokens(text: Column) -> Column:
-    """One token for every four characters begun, and one for the mark."""
-    return F.ceil(F.length(text) / 4).cast("long") + 1
+def head(role: Column) -> Column:
+    return F.concat(F.lit("<turn "), F.replace(escaped(role), F.lit(">"), F.lit("\\>")), F.lit(">"))
+
+
+def most_tokens(written: Column) -> Column:
+    """The bytes of a text, since no token of a byte-level vocabulary is shorter than one byte."""
+    return F.octet_length(written).cast("long")
 
 
 def numbered_turns(conversations: DataFrame, tokens) -> DataFrame:
@@ -42,7 +46,8 @@ def numbered_turns(conversations: DataFrame, tokens) -> DataFrame:
     """
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
     turns = conversations.select("conv_id", F.col("turn").cast("long"), role.alias("role"), text.alias("text"))
-    turns = turns.withColumns({"tokens": tokens(F.col("text")),
+    written = F.concat(head(F.col("role")), escaped(F.col("text")), F.lit(END))
+    turns = turns.withColumns({"tokens": tokens(written),
                                "chunk": F.coalesce(F.floor(F.col("turn") / TURNS_PER_CHUNK), F.lit(-(1 << 62)))})
     earlier = Window.partitionBy("conv_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = turns.groupBy("conv_id", "chunk").agg(F.sum("tokens").alias("sum"), F.count("*").alias("n")).select(
@@ -59,7 +64,7 @@ def numbered_turns(conversations: DataFrame, tokens) -> DataFrame:
 
 
 def format_conversations(conversations: DataFrame, max_tokens: int = 2048, history_tokens: int = 256,
-                         tokens=estimated_tokens) -> DataFrame:
+                         tokens=most_tokens) -> DataFrame:
     """One row per window: ``conv_id``, ``window``, ``text``, ``loss`` and ``n_context``.
 
     ``conversations`` has one row per turn (``conv_id``, ``turn``, ``role``, ``text``), ordered by turn
@@ -67,8 +72,9 @@ def format_conversations(conversations: DataFrame, max_tokens: int = 2048, histo
     ignored.  ``loss`` lists the spans of ``text`` (code points, ``stop`` exclusive) that are trained
     on: the texts of assistant turns, each in one window only.  The first ``n_context`` turns of a
     window are repeated: a leading system turn, and turns of up to ``history_tokens`` tokens before
-    the window.  ``tokens`` gives the number of tokens of a text column.  A window stays within
-    ``max_tokens`` unless a single turn, or the system turn, is too long for that.
+    the window.  ``tokens`` gives the number of tokens of a written turn, marks included; the default
+    can't be too low for any byte-level vocabulary, so most windows have room left.  A window stays
+    within ``max_tokens`` unless a single turn, or the system turn, is too long for that.
     """
     turns = materialize(numbered_turns(conversations, tokens))
     system = turns.filter("place = 0 and role = 'system'").select("conv_id", F.col("tokens").alias("system_tokens"), "text")
@@ -105,14 +111,12 @@ def format_conversations(conversations: DataFrame, max_tokens: int = 2048, histo
         system, F.col("conv_id").eqNullSafe(F.col("id"))).select(
         "conv_id", "window", F.lit(0).cast("long").alias("place"), F.lit("system").alias("role"), "text", F.lit(True).alias("repeated"))
 
-    head = F.concat(F.lit("<turn "), F.replace(escaped(F.col("role")), F.lit(">"), F.lit("\\>")), F.lit(">"))
-    body = escaped(F.col("text"))
+    start, body = head(F.col("role")), escaped(F.col("text"))
     written = own.unionByName(history).unionByName(kept_system).select(
-        "conv_id", "window", F.struct("place", F.concat(head, body, F.lit(END)).alias("text"), F.length(head).alias("head"),
+        "conv_id", "window", F.struct("place", F.concat(start, body, F.lit(END)).alias("text"), F.length(start).alias("head"),
                                       F.length(body).alias("body"), "repeated",
                                       (~F.col("repeated") & (F.col("role") == "assistant")).alias("target")).alias("turn"))
     windows = written.groupBy("conv_id", "window").agg(F.array_sort(F.collect_list("turn")).alias("turns"))
-    start = lambda found: F.struct(found["at"].alias("at"), found["loss"].alias("loss"))
     empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,stop:int>>").alias("loss"))
     marked = F.aggregate("turns", empty, lambda found, t: F.struct(
         (found["at"] + t["head"] + t["body"] + len(END)).alias("at"),
@@ -128,10 +132,10 @@ def read_turns(windows: DataFrame) -> DataFrame:
     """``windows`` with ``turns``: role and text of each turn that is not repeated, as they were."""
     pieces = F.split("text", END)
     own = F.slice(pieces, F.col("n_context") + 1, F.size(pieces) - 1 - F.col("n_context"))
-    head = lambda piece: F.regexp_extract(piece, r"(?s)^<turn ((?:[^>\\]|\\.)*+)>", 1)
+    role = lambda piece: F.regexp_extract(piece, r"(?s)^<turn ((?:[^>\\]|\\.)*+)>", 1)
     return windows.withColumn("turns", F.transform(own, lambda piece: F.struct(
-        unescaped(head(piece)).alias("role"),
-        unescaped(F.substr(piece, F.length(head(piece)) + len("<turn >") + 1)).alias("text"))))
+        unescaped(role(piece)).alias("role"),
+        unescaped(F.substr(piece, F.length(role(piece)) + len("<turn >") + 1)).alias("text"))))
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:

@@ -30,15 +30,19 @@ def choose_bands(threshold: float, recall: float = 0.999, max_hashes: int = 160)
     """Number of bands and rows per band for a target recall at the threshold.
 
     Takes the longest bands, which let the fewest dissimilar pairs through, whose number still fits
-    into ``max_hashes`` hash functions.
+    into ``max_hashes`` hash functions.  A low threshold may need more of them even for bands of one
+    row; then it gets them.
     """
-    chosen = (1, 1)
-    for rows in range(1, max_hashes + 1):
-        bands = math.ceil(math.log(1 - recall) / math.log1p(-threshold ** rows)) if threshold < 1 else 1
-        if bands * rows > max_hashes:
-            break
-        chosen = (bands, rows)
-    return chosen
+    if not 0 < threshold <= 1 or not 0 < recall < 1:
+        raise ValueError("the threshold must lie above 0 and up to 1, the recall between 0 and 1")
+
+    def bands(rows: int) -> int:
+        return math.ceil(math.log(1 - recall) / math.log1p(-threshold ** rows)) if threshold < 1 else 1
+
+    rows = 1
+    while rows < max_hashes and bands(rows + 1) * (rows + 1) <= max_hashes:
+        rows += 1
+    return bands(rows), rows
 
 
 def band_hashes(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:

@@ -51,7 +51,9 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary_path(path))
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Texts that hold one of these strings are left to the library as a whole.
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
         self.model = self.tokenizer.model
         self.letters = byte_letters()
         self.space = self.letters[ord(" ")]
@@ -88,7 +90,12 @@ class PieceEncoder:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+        """The ids of ``text`` as little-endian unsigned 32-bit integers.
+
+        Equals ``tokenizer.encode(text, add_special_tokens=False)``.
+        """
+        if self.added.search(text):
+            return self._text(text)
         first, *rest = CUT.split(text) if INNER_SPACE.search(text) else text.split(" ")
         get = self.pieces.get
         return self._text(first) + b"".join([get(r) or self._piece(r) for r in rest])
