@@ -105,10 +105,11 @@ def score_documents(documents: DataFrame, order: int = 3, factor: float = 0.4) -
     shards = text_bytes // SHARD_BYTES + 1
     collection = texts.mapInArrow(blocks, "block long, rows binary")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Cuts the same blocks as ``collection``, in the same worker, so that no text passes through the JVM.
         limits = np.arange(1, shards, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // shards)
         kinds = (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary())
-        for batch in batches:
+        for batch in blocks(texts):
             for block, rows in zip(batch.column("block").to_pylist(), batch.column("rows")):
                 words, sizes = words_by_text(texts_of(opened(rows.as_buffer())))
                 for n in range(1, order + 1):
@@ -129,7 +130,7 @@ def score_documents(documents: DataFrame, order: int = 3, factor: float = 0.4) -
         return pd.DataFrame({"block": rows["block"], "n": rows["n"], "shard": rows["shard"],
                              "totals": [packed(t) for t in np.split(totals, cuts)]})
 
-    totals = collection.mapInArrow(count, "n int, shard int, block long, hashes binary, counts binary").groupBy(
+    totals = texts.mapInArrow(count, "n int, shard int, block long, hashes binary, counts binary").groupBy(
         "n", "shard").applyInPandas(add_up, "block long, n int, shard int, totals binary")
 
     def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
