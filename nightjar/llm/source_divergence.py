@@ -184,39 +184,51 @@ def apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def together(batches: Iterator[pa.RecordBatch], top: int) -> Iterator[pa.RecordBatch]:
     """Corrections for the terms that two sources share, and the terms that stand out in a source.
 
-    A row holds a page of frequencies and the totals of its language.
+    A row holds a page of frequencies and the totals of its language.  Small pages of one language
+    are taken together.
     """
+    held: dict[str, list] = {}
     for batch in batches:
         for k in range(batch.num_rows):
-            lang, terms, sizes, sources, counts, others, vocabulary = (batch.column(c)[k] for c in batch.schema.names)
-            lang, vocabulary, sizes, counts = lang.as_py(), vocabulary.as_py(), sizes.values.to_numpy(), counts.values.to_numpy()
-            names, totals = others.values.field("source"), others.values.field("total").to_numpy()
-            source = pc.index_in(sources.values, names).to_numpy()
-            term = np.repeat(np.arange(len(sizes)), sizes)
-            p, none = share(counts, totals[source], vocabulary), share(np.zeros(1, np.int64), totals, vocabulary)
-            sums = np.zeros(len(names) ** 2) if len(names) ** 2 < len(counts) else None
-            for step in range(1, int(sizes.max())):
-                a = np.flatnonzero(term[step:] == term[:-step])
-                b = a + step
-                value = (distance(p[a], p[b]) - distance(p[a], none[source[b]]) - distance(none[source[a]], p[b])
-                         + distance(none[source[a]], none[source[b]]))
-                pair = source[a].astype(np.int64) * len(names) + source[b]
-                if sums is None:
-                    pair, place = np.unique(pair, return_inverse=True)
-                    yield from both_ways(lang, names, pair, np.bincount(place, value))
-                else:
-                    sums += np.bincount(pair, value, len(sums))
-            if sums is not None:
-                yield from both_ways(lang, names, np.flatnonzero(sums), sums[sums != 0])
-
-            q = share(np.add.reduceat(counts, np.cumsum(sizes) - sizes), int(totals.sum()), vocabulary)[term]
-            more = np.flatnonzero(p > q)
-            value = distance(p[more], q[more])
-            order = np.lexsort((term[more], -value, source[more]))
-            more, value = more[order], value[order]
-            first = np.searchsorted(source[more], source[more])  # of the term's source
-            best = np.arange(len(more)) - first < top
-            yield parts(lang, "term", names.take(pa.array(source[more[best]])), terms.values.take(pa.array(term[more[best]])), value[best])
+            lang, *lists, others, vocabulary = (batch.column(c)[k] for c in batch.schema.names)
+            pages, *_ = held.setdefault(lang.as_py(), [[], others.values, vocabulary.as_py()])
+            pages.append([column.values for column in lists])
+            if sum(len(p[-1]) for p in pages) >= PAGE_POSTINGS:
+                yield from corrections(lang.as_py(), *held.pop(lang.as_py()), top)
+    for lang, pages in held.items():
+        yield from corrections(lang, *pages, top)
+
+
+def corrections(lang: str, pages: list[list[pa.Array]], others: pa.StructArray, vocabulary: int,
+                top: int) -> Iterator[pa.RecordBatch]:
+    """What the terms of some pages of one language add to the distances, and the ``top`` of each source."""
+    terms, sizes, sources, counts = (pa.concat_arrays(c) for c in zip(*pages))
+    sizes, counts = sizes.to_numpy(), counts.to_numpy()
+    names, totals = others.field("source"), others.field("total").to_numpy()
+    source, term = pc.index_in(sources, names).to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+    p, none = share(counts, totals[source], vocabulary), share(np.zeros(1, np.int64), totals, vocabulary)
+    sums = np.zeros(len(names) ** 2) if len(names) ** 2 < len(counts) else None
+    for step in range(1, int(sizes.max())):
+        a = np.flatnonzero(term[step:] == term[:-step])
+        b = a + step
+        value = (distance(p[a], p[b]) - distance(p[a], none[source[b]]) - distance(none[source[a]], p[b])
+                 + distance(none[source[a]], none[source[b]]))
+        pair = source[a].astype(np.int64) * len(names) + source[b]
+        if sums is None:
+            pair, place = np.unique(pair, return_inverse=True)
+            yield from both_ways(lang, names, pair, np.bincount(place, value))
+        else:
+            sums += np.bincount(pair, value, len(sums))
+    if sums is not None:
+        yield from both_ways(lang, names, np.flatnonzero(sums), sums[sums != 0])
+
+    q = share(np.add.reduceat(counts, np.cumsum(sizes) - sizes), int(totals.sum()), vocabulary)[term]
+    more = np.flatnonzero(p > q)
+    value, rank = distance(p[more], q[more]), np.argsort(pc.sort_indices(terms).to_numpy())
+    order = np.lexsort((rank[term[more]], -value, source[more]))
+    more, value = more[order], value[order]
+    best = np.arange(len(more)) - np.searchsorted(source[more], source[more]) < top  # the place in its source
+    yield parts(lang, "term", names.take(pa.array(source[more[best]])), terms.take(pa.array(term[more[best]])), value[best])
 
 
 def both_ways(lang: str, names: pa.Array, pair: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
