@@ -50,9 +50,10 @@ RESPONSE_OBJECT_TYPE = "ApprovalResponse"
 # Upper edges, in hour boundaries crossed, of the first three approval-latency buckets.
 LATENCY_EDGES = (12, 24, 48)
 
-# XPath of the two children of a RequestParameter fragment, and the cut applied to their text.
+# XPath of the children of a RequestParameter fragment, and the cut applied to their text.
 PROPERTY_PATH = "/RequestParameter/PropertyName"
 VALUE_PATH = "/RequestParameter/Value"
+OPERATION_PATH = "/RequestParameter/Operation"
 XML_TEXT_LIMIT = 250
 
 

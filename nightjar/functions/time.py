@@ -38,6 +38,11 @@ def local_time(ts: Column, offset_hours: int = 0, keep_seconds: bool = False) ->
     return moved if keep_seconds else truncate_to_minute(moved)
 
 
+def in_zone(ts: Column, zone: str) -> Column:
+    """The wall clock of ``zone`` at a stored UTC time, with the offset in force at that moment."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), ts)
+
+
 def local_time_text(ts: Column, offset_hours: int = 0, keep_seconds: bool = False) -> Column:
     """:func:`local_time` as 'yyyy-MM-dd HH:mm:ss' text, the form the staging rows hold."""
     return F.date_format(local_time(ts, offset_hours, keep_seconds), TEXT_FORMAT)

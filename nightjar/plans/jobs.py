@@ -24,11 +24,11 @@ from nightjar.config import ArchiveConfig
 from nightjar.operators.approvals import approval_values, fill_approval_columns
 from nightjar.operators.eav import staged_objects
 from nightjar.operators.requests import backfill_object_id, request_log_rows
-from nightjar.operators.totals import daily_totals
+from nightjar.operators.totals import BUCKET_COLUMNS, daily_totals, daily_totals_for_days
 from nightjar.plans.logs import approvals_log, request_details, staged_requests
 from nightjar.session import materialize
 from nightjar.sources.archive import ArchiveTables
-from nightjar.sources.store import Store, read_store
+from nightjar.sources.store import Store, read_store, store_in_zone
 
 
 def archive_requests(store: Store, archive: ArchiveTables, cfg: ArchiveConfig = ArchiveConfig()) -> None:
@@ -91,10 +91,37 @@ def run_archive_cycle(
     as_of: dt.date | None = None,
     days_back: int = 1,
     offset_hours: int = 0,
+    zone: str | None = None,
 ) -> DataFrame:
-    """Read the store under ``store_path`` and run :func:`archive_cycle` against ``archive_root``."""
+    """Read the store under ``store_path`` and run :func:`archive_cycle` against ``archive_root``.
+
+    With ``zone``, such as 'Europe/Berlin', all times are archived in that zone's wall clock.
+    """
     cfg = ArchiveConfig(offset_hours=offset_hours, as_of=as_of, days_back=days_back)
-    return archive_cycle(read_store(spark, store_path), ArchiveTables(spark, archive_root), cfg)
+    store = read_store(spark, store_path)
+    return archive_cycle(store_in_zone(store, zone) if zone else store, ArchiveTables(spark, archive_root), cfg)
+
+
+def restate_daily_totals(archive: ArchiveTables, cfg: ArchiveConfig = ArchiveConfig()) -> DataFrame:
+    """Recompute the stored totals from both logs and replace the days that differ.
+
+    A request that finishes after its day's run is logged later, so the stored row never counted it.
+    Returns the new rows with ``late_requests`` and ``late_latencies``, the requests and the linked
+    responses that each day lacked.  Other days stay as they are; running again replaces nothing.
+    """
+    stored = archive.read("daily_totals")
+    names = archive.schemas["daily_totals"].fieldNames()
+    fresh = daily_totals_for_days(archive.read("requests_log"), archive.read("approvals_log"), stored.select("Date"),
+                                  cfg.service_accounts, cfg.latency_edges)
+    old, new = F.struct(*(F.col(f"old.{c}") for c in names)), F.struct(*(F.col(f"new.{c}") for c in names))
+    latencies = lambda side: sum((F.col(f"{side}.{c}") for c in BUCKET_COLUMNS), F.lit(0))
+    # One row for each stored day, so the comparison stays small.
+    replaced = materialize(fresh.alias("new").join(stored.alias("old"), "Date").where(~old.eqNullSafe(new)).select(
+        "new.*", (F.col("new.AllRequests") - F.col("old.AllRequests")).alias("late_requests"),
+        (latencies("new") - latencies("old")).cast("bigint").alias("late_latencies")))
+    if not replaced.isEmpty():
+        write_daily_totals(archive, replaced.select(names))
+    return replaced
 
 
 def refresh_approvals(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nightjar.functions.time import in_zone
 from nightjar.operators.skew import lookup_join
 from nightjar.schemas import STORE_TABLES, VALUE_TABLES
 
@@ -89,6 +90,12 @@ def read_store(spark: SparkSession, path: str) -> Store:
     return Store(**{name: read_table(spark, path, name) for name in STORE_TABLES})
 
 
+def store_in_zone(store: Store, zone: str) -> Store:
+    """The store with all its date-times in the wall clock of ``zone``, daylight saving included."""
+    times = store.value_datetime.withColumn("ValueDateTime", in_zone(F.col("ValueDateTime"), zone))
+    return store.replace(value_datetime=times)
+
+
 def flag_rows(store: Store, name: str) -> DataFrame:
     """The rows of one table with a boolean ``_bad`` column.
 
