@@ -16,12 +16,14 @@ again with the same inputs.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar.config import ArchiveConfig
 from nightjar.operators.approvals import approval_values, fill_approval_columns
+from nightjar.operators.compare import changed_rows
 from nightjar.operators.eav import staged_objects
 from nightjar.operators.requests import backfill_object_id, request_log_rows
 from nightjar.operators.totals import BUCKET_COLUMNS, daily_totals, daily_totals_for_days
@@ -135,3 +137,15 @@ def refresh_approvals(
     staged = staged_objects(store, cfg.approval_types, None, cfg.display_name_key)
     values = approval_values(store, staged.join(log.select("ObjectKey"), "ObjectKey", "left_semi"), cfg)
     archive.replace("approvals_log", fill_approval_columns(log, values, None, columns))
+
+
+def archive_states(archive: ArchiveTables) -> dict[str, str]:
+    """The present state of both logs, for :func:`archive_changes`."""
+    return {table: archive.state(table) for table in ("requests_log", "approvals_log")}
+
+
+def archive_changes(archive: ArchiveTables, before: dict[str, str], after: dict[str, str]) -> DataFrame:
+    """Requests and responses that were added, changed or removed between two states of the archive."""
+    found = [changed_rows(archive.read(table, before[table]), archive.read(table, after[table])).select(
+        F.lit(table).alias("table_name"), "*") for table in before]
+    return reduce(DataFrame.unionByName, found)

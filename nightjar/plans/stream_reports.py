@@ -16,6 +16,7 @@ from nightjar.session import scratch_folder
 from nightjar.sources.archive import ArchiveTables
 from nightjar.sources.store import read_store, read_table, stream_location
 from nightjar.streaming.archive import STREAMED_TABLES, start_archive_stream
+from nightjar.streaming.matching import matched_responses, start_response_matching
 from nightjar.streaming.totals import start_totals_stream
 from nightjar.streaming.windows import (
     HOURLY,
@@ -50,8 +51,8 @@ def stream_daily_totals(spark: SparkSession, store_path: str, max_files_per_trig
     jobs.archive_approvals(store, archive)
     query = start_totals_stream(
         spark,
-        f"{root}/archive/requests_log/v*/range=*/*.parquet",
-        f"{root}/archive/approvals_log/v*/range=*/*.parquet",
+        archive.live_pattern("requests_log"),
+        archive.live_pattern("approvals_log"),
         f"{root}/totals",
         f"{root}/checkpoint",
         max_files_per_trigger=max_files_per_trigger,
@@ -60,6 +61,20 @@ def stream_daily_totals(spark: SparkSession, store_path: str, max_files_per_trig
     return ArchiveTables(spark, f"{root}/totals").read("daily_totals")
 
 
+def stream_response_matching(spark: SparkSession, store_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Responses matched with the requests they answer, from the first-run logs read as streams."""
+    root = scratch_folder(spark, "stream-matching")
+    store = read_store(spark, store_path)
+    archive = ArchiveTables(spark, f"{root}/archive")
+    jobs.archive_requests(store, archive)
+    jobs.archive_approvals(store, archive)
+    query = start_response_matching(
+        spark, archive.live_pattern("requests_log"), archive.live_pattern("approvals_log"), f"{root}/result", f"{root}/checkpoint",
+        max_files_per_trigger=max_files_per_trigger)
+    query.awaitTermination()
+    return matched_responses(spark, f"{root}/result")
+
+
 def stream_hourly_request_counts(spark: SparkSession, store_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Requests and distinct requestors per UTC hour from the creation-time stream."""
     root = scratch_folder(spark, "stream-hourly")

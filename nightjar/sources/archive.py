@@ -14,22 +14,26 @@ for every range, the newest committed base plus the committed deltas after it.
 never touches an older one, so a job can read a table and write its next version in the same
 plan, and a rerun after a failure starts again from the last committed state.
 
-Older versions are kept; they let a run be inspected or rolled back, and the library never
-deletes a folder it did not create in the same run.
+A range that has collected MAX_DELTAS deltas is written anew as a base, so reads stay cheap
+however many nights have run.  Older versions are kept; they let a run be inspected, compared or
+rolled back, and the library never deletes a folder it did not create in the same run.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightjar.schemas import ARCHIVE_TABLES
+from nightjar.session import materialize
 
 _VERSION = re.compile(r"^v(\d{8})-(base|delta)$")
 KEYS_PER_RANGE = 1_000_000
+MAX_DELTAS = 30
 
 
 class ArchiveTables:
@@ -56,9 +60,9 @@ class ArchiveTables:
         found = self._fs.globStatus(self._Path(f"{self.root}/{pattern}")) or []
         return [(f.getPath().getParent().getName(), f.getPath().getName()) for f in found]
 
-    def live_paths(self, table: str) -> list[str]:
-        """Folders that make up the current contents of ``table``, oldest first."""
-        committed = {version for version, _ in self._found(f"{table}/v*/_SUCCESS")}
+    def live_paths(self, table: str, state: str | None = None) -> list[str]:
+        """Folders that make up the contents of ``table``, oldest first: now, or as of an earlier ``state``."""
+        committed = {version for version, _ in self._found(f"{table}/v*/_SUCCESS") if state is None or version <= state}
         live, complete = [], set()
         for version, part in sorted(self._found(f"{table}/v*/range=*"), reverse=True):
             if version in committed and part not in complete:
@@ -70,12 +74,21 @@ class ArchiveTables:
     def exists(self, table: str) -> bool:
         return bool(self._found(f"{table}/v*/_SUCCESS"))
 
+    def state(self, table: str) -> str:
+        """The newest committed version of ``table``, by which its present contents can be read later."""
+        return max((version for version, _ in self._found(f"{table}/v*/_SUCCESS")), default="")
+
+    def live_pattern(self, table: str) -> str:
+        """One pattern for the data files of ``live_paths``, for readers that take a single location."""
+        folders = [p.removeprefix(f"{self.root}/{table}/") for p in self.live_paths(table)]
+        return f"{self.root}/{table}/{{{','.join(folders)}}}/*.parquet"
+
     # ------------------------------------------------------------ reading
 
-    def read(self, table: str) -> DataFrame:
-        """Current rows of ``table`` under its declared schema; empty before the first write."""
+    def read(self, table: str, state: str | None = None) -> DataFrame:
+        """Rows of ``table`` under its declared schema, now or as of ``state``; empty before the first write."""
         schema = self.schemas[table]
-        paths = self.live_paths(table)
+        paths = self.live_paths(table, state)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -113,13 +126,19 @@ class ArchiveTables:
     def append(self, table: str, df: DataFrame) -> None:
         """Add ``df`` to ``table`` in one all-or-nothing write."""
         self._write(table, self._in_ranges(table, df), "delta")
+        folders = (p.rsplit("/", 2)[1:] for p in self.live_paths(table))
+        deltas = Counter(part.removeprefix("range=") for version, part in folders if version.endswith("-delta"))
+        crowded = [int(part) for part, n in deltas.items() if n >= MAX_DELTAS]
+        if crowded:
+            rows = self._in_ranges(table, self.read(table))
+            self._write(table, rows.where(F.col("range").isin(crowded)), "base")
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Make ``df`` the whole contents of ``table`` in one all-or-nothing write.
 
         Only the ranges whose rows change are written, and nothing if none does.  ``df`` may read
-        the current version of the same table: older versions stay in place.  It is evaluated twice,
-        first to compare and then to write, so it must give the same rows both times.
+        the current version of the same table: older versions stay in place.  It is computed once
+        and kept under the checkpoint folder while it is compared and written.
         """
         rows = self._in_ranges(table, df)
         if "ObjectKey" not in self.schemas[table].fieldNames():
@@ -127,6 +146,7 @@ class ArchiveTables:
         elif not self.live_paths(table):
             self._write(table, rows, "base")
         else:
+            rows = materialize(rows)
             filled, emptied = self._changed(table, rows)
             if filled or emptied:
                 self._write(table, rows.where(F.col("range").isin(filled)), "base", emptied)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from nightjar.operators.compare import changed_rows
 from nightjar.plans import jobs
 from nightjar.schemas import APPROVALS_LOG, DAILY_TOTALS
+from nightjar.sources import archive as archive_module
 from nightjar.sources.archive import ArchiveTables
 from nightjar.sources.store import read_store
 from nightjar.streaming.landing import BatchLanding
@@ -76,3 +78,24 @@ def test_rerun_of_the_jobs_writes_no_rows(spark, tmp_path):
         written = {t: archive.live_paths(t) for t in ("requests_log", "request_details", "approvals_log")}
         assert all(len(paths) > 1 for paths in written.values())
         assert all("/v00000001-" in path for paths in written.values() for path in paths)
+
+
+def test_deltas_of_many_nights_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive_module, "MAX_DELTAS", 4)
+    archive = ArchiveTables(spark, str(tmp_path), keys_per_range=100)
+    for night in range(40):
+        archive.append("approvals_log", _log(spark, [night, 1000 + night] if night % 2 else [night], "Approved"))
+        assert len(archive.live_paths("approvals_log")) <= 8
+    assert archive.read("approvals_log").count() == 60
+
+
+def test_an_earlier_state_stays_readable(spark, tmp_path):
+    archive = ArchiveTables(spark, str(tmp_path), keys_per_range=10)
+    archive.append("approvals_log", _log(spark, [1, 2, 15], "Approved"))
+    first = archive.state("approvals_log")
+    archive.replace("approvals_log", _log(spark, [1], "Rejected").unionByName(_log(spark, [15, 16], "Approved")))
+    before, after = archive.read("approvals_log", first), archive.read("approvals_log")
+    assert sorted(map(tuple, changed_rows(before, after).collect())) == [
+        (1, "changed", "Decision"), (2, "removed", None), (16, "added", None)]
+    assert sorted(r.change for r in changed_rows(after, before).collect()) == ["added", "changed", "removed"]
+    assert changed_rows(before, archive.read("approvals_log", first)).count() == 0

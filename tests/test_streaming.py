@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from conftest import data_dir
 from helpers import assert_same_rows, duck
-from nightjar.plans import report_sql, store_sql, stream_reports
+from nightjar.plans import jobs, report_sql, store_sql, stream_reports
 from nightjar.schemas import STORE_TABLES
+from nightjar.sources.archive import ArchiveTables
+from nightjar.sources.store import read_store
+from nightjar.streaming import matching
+from nightjar.streaming.landing import BatchLanding
 
 
 def _split_store(spark, source: str, target: str, pieces: int = 3) -> str:
@@ -55,3 +59,24 @@ def test_stream_daily_totals(spark):
         stream_reports.stream_daily_totals(spark, source, max_files_per_trigger=1), duck(source),
         report_sql.STREAMED_DAILY_TOTALS,
     )
+
+
+def test_responses_match_in_any_split_and_after_a_restart(spark, tmp_path):
+    source = data_dir("sf0.001")
+    con = duck(source)
+    archive = ArchiveTables(spark, str(tmp_path / "archive"))
+    store = read_store(spark, source)
+    jobs.archive_requests(store, archive)
+    jobs.archive_approvals(store, archive)
+    times = {"approvals_log": "ApprovalTime", "requests_log": "RequestTime"}
+    logs = {t: sorted(archive.read(t).collect(), key=lambda r: str(r[times[t]])) for t in times}
+    for run in range(3):  # each run of the stream finds the next third of both logs by time, responses first
+        for table, rows in logs.items():
+            part = rows[run * len(rows) // 3:(run + 1) * len(rows) // 3]
+            for piece in (part[len(part) // 2:], part[:len(part) // 2]):
+                spark.createDataFrame(piece, archive.schemas[table]).coalesce(1).write.mode("append").parquet(str(tmp_path / table))
+        matching.start_response_matching(spark, *(str(tmp_path / t) for t in ("requests_log", "approvals_log")), str(tmp_path / "result"), str(tmp_path / "checkpoint"),
+                                         max_files_per_trigger=1).awaitTermination()
+    found = matching.matched_responses(spark, str(tmp_path / "result"))
+    assert_same_rows(found, con, matching.MATCHED_RESPONSES)
+    assert BatchLanding(spark, str(tmp_path / "result"), matching.MATCHES).read().count() == found.count() > 100
