@@ -38,7 +38,8 @@ def archive_requests(store: Store, archive: ArchiveTables, cfg: ArchiveConfig =
     log = archive.read("requests_log")
     old_details = archive.read("request_details")
     # The run's requests feed both writes: compute them once.
-    staged = materialize(staged_requests(store, log, cfg))
+    done = log.select("ObjectKey").unionByName(archive.read("expired_keys"))
+    staged = materialize(staged_requests(store, done, cfg))
     # Details first; malformed XML fails here, before anything is written.
     archive.replace("request_details", request_details(store, log, old_details, cfg, staged=staged))
     archive.append("requests_log", request_log_rows(store, staged, cfg, cfg.terminal_statuses))
@@ -50,7 +51,8 @@ def archive_requests(store: Store, archive: ArchiveTables, cfg: ArchiveConfig =
 
 def archive_approvals(store: Store, archive: ArchiveTables, cfg: ArchiveConfig = ArchiveConfig()) -> None:
     """Register new approval responses and refresh every logged response still in the store."""
-    archive.replace("approvals_log", approvals_log(store, archive.read("approvals_log"), cfg))
+    log, expired = archive.read("approvals_log"), archive.read("expired_keys")
+    archive.replace("approvals_log", approvals_log(store, log, cfg, expired=expired))
 
 
 def replace_day(table: DataFrame, rows: DataFrame) -> DataFrame:

@@ -71,12 +71,12 @@ def request_details(
 
 
 def approvals_log(store: Store, old_log: DataFrame | None = None, cfg: ArchiveConfig = ArchiveConfig(),
-                  only: DataFrame | None = None) -> DataFrame:
+                  only: DataFrame | None = None, expired: DataFrame | None = None) -> DataFrame:
     """The approval log after registering new responses and refreshing every staged one.
 
     Every named approval and response is staged on every run, so logged responses that are still
     in the store are refreshed; purged ones keep their row.  ``only`` limits the new responses to
-    the ObjectKeys it lists.
+    the ObjectKeys it lists; those in ``expired`` are not registered again.
     """
     # Staged objects feed registration, values and links: compute them once.
     staged = materialize(staged_objects(store, cfg.approval_types, None, cfg.display_name_key))
@@ -85,6 +85,8 @@ def approvals_log(store: Store, old_log: DataFrame | None = None, cfg: ArchiveCo
     responses = response_keys(store, staged)
     if only is not None:
         responses = responses.join(only.select("ObjectKey"), "ObjectKey", "left_semi")
+    if expired is not None:
+        responses = responses.join(expired, "ObjectKey", "left_anti")
     target = log.unionByName(register_responses(responses, log))
     # Values are only needed for objects that have a log row.
     values = approval_values(store, staged.join(target.select("ObjectKey"), "ObjectKey", "left_semi"), cfg)

@@ -83,9 +83,13 @@ DAILY_TOTALS = _struct(
     ("Approvals48hPlus", LongType()),
 )
 
+# Requests and responses that were removed from the archive by age and must not come back.
+EXPIRED_KEYS = _struct(("ObjectKey", LongType()))
+
 ARCHIVE_TABLES = {
     "requests_log": REQUESTS_LOG,
     "request_details": REQUEST_DETAILS,
     "approvals_log": APPROVALS_LOG,
     "daily_totals": DAILY_TOTALS,
+    "expired_keys": EXPIRED_KEYS,
 }
