@@ -25,6 +25,7 @@ from nightjar.config import ArchiveConfig
 from nightjar.operators.approvals import approval_values, fill_approval_columns
 from nightjar.operators.compare import changed_rows
 from nightjar.operators.eav import staged_objects
+from nightjar.operators.key_bitmaps import key_bitmaps, keys_not_in
 from nightjar.operators.requests import backfill_object_id, request_log_rows
 from nightjar.operators.totals import BUCKET_COLUMNS, daily_totals, daily_totals_for_days
 from nightjar.plans.logs import approvals_log, request_details, staged_requests
@@ -33,16 +34,40 @@ from nightjar.sources.archive import ArchiveTables
 from nightjar.sources.store import Store, read_store, store_in_zone
 
 
+def logged_keys(archive: ArchiveTables) -> DataFrame:
+    """Bitmaps of the keys in the request log, so that a run finds new requests without reading the log.
+
+    They are built anew only if the log was changed by anything else than :func:`append_to_log`.
+    """
+    state = archive.state("requests_log")
+    covered = archive.read("logged_keys").agg(F.max("log_state")).first()[0]
+    if (covered or "") != state:
+        archive.replace("logged_keys", with_state(archive, key_bitmaps(archive.read("requests_log"))))
+    return archive.read("logged_keys")
+
+
+def with_state(archive: ArchiveTables, bitmaps: DataFrame) -> DataFrame:
+    """``bitmaps`` marked with the state of the log that they cover, and a row for the mark alone."""
+    mark = archive.spark.createDataFrame([()], "struct<>").select(
+        *(F.lit(None).cast(f.dataType).alias(f.name) for f in archive.schemas["logged_keys"][:2]))
+    return bitmaps.unionByName(mark).withColumn("log_state", F.lit(archive.state("requests_log")))
+
+
+def append_to_log(archive: ArchiveTables, rows: DataFrame) -> None:
+    """Add new rows to the request log, and their keys to its bitmaps."""
+    added = archive.append("requests_log", rows)
+    archive.append("logged_keys", with_state(archive, key_bitmaps(added)))
+
+
 def archive_requests(store: Store, archive: ArchiveTables, cfg: ArchiveConfig = ArchiveConfig()) -> None:
     """Archive newly finished requests and refresh the details of every staged request."""
-    log = archive.read("requests_log")
+    known = logged_keys(archive)
     old_details = archive.read("request_details")
     # The run's requests feed both writes: compute them once.
-    done = log.select("ObjectKey").unionByName(archive.read("expired_keys"))
-    staged = materialize(staged_requests(store, done, cfg))
+    staged = materialize(keys_not_in(staged_requests(store, archive.read("expired_keys"), cfg), known))
     # Details first; malformed XML fails here, before anything is written.
-    archive.replace("request_details", request_details(store, log, old_details, cfg, staged=staged))
-    archive.append("requests_log", request_log_rows(store, staged, cfg, cfg.terminal_statuses))
+    archive.replace("request_details", request_details(store, None, old_details, cfg, staged=staged))
+    append_to_log(archive, request_log_rows(store, staged, cfg, cfg.terminal_statuses))
     # Rows written by earlier tools may lack their GUID; fill them across the whole log.
     current = archive.read("requests_log")
     if current.where(F.col("ObjectID").isNull()).limit(1).count():

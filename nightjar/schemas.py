@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     IntegerType,
@@ -86,10 +87,14 @@ DAILY_TOTALS = _struct(
 # Requests and responses that were removed from the archive by age and must not come back.
 EXPIRED_KEYS = _struct(("ObjectKey", LongType()))
 
+# The keys of the request log as bitmaps, and the state of the log that they cover.
+LOGGED_KEYS = _struct(("bucket", LongType()), ("bitmap", BinaryType()), ("log_state", StringType()))
+
 ARCHIVE_TABLES = {
     "requests_log": REQUESTS_LOG,
     "request_details": REQUEST_DETAILS,
     "approvals_log": APPROVALS_LOG,
     "daily_totals": DAILY_TOTALS,
     "expired_keys": EXPIRED_KEYS,
+    "logged_keys": LOGGED_KEYS,
 }

@@ -105,12 +105,13 @@ class ArchiveTables:
         number = F.expr(f"ObjectKey div {self.keys_per_range}") if "ObjectKey" in names else F.lit(0)
         return df.select(*names, number.cast("bigint").alias("range"))
 
-    def _write(self, table: str, rows: DataFrame, kind: str, folders: list[int] = ()) -> None:
+    def _write(self, table: str, rows: DataFrame, kind: str, folders: list[int] = ()) -> str:
         path = f"{self.root}/{table}/v{self._next(table):08d}-{kind}"
         for number in folders:  # a folder that stays without files says that the range has no rows any more
             self._fs.mkdirs(self._Path(f"{path}/range={number}"))
         together = rows.hint("rebalance", F.col("range"))
         together.write.mode("append" if folders else "errorifexists").partitionBy("range").parquet(path)
+        return path
 
     def _changed(self, table: str, rows: DataFrame) -> tuple[list[int], list[int]]:
         """Ranges in which ``rows`` differ from the current ones: those with rows, and those left without."""
@@ -123,15 +124,16 @@ class ArchiveTables:
         found = differ.select("range", F.col("digest").isNotNull().alias("filled")).collect()
         return [r["range"] for r in found if r.filled], [r["range"] for r in found if not r.filled]
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Add ``df`` to ``table`` in one all-or-nothing write."""
-        self._write(table, self._in_ranges(table, df), "delta")
+    def append(self, table: str, df: DataFrame) -> DataFrame:
+        """Add ``df`` to ``table`` in one all-or-nothing write, and return the added rows as stored."""
+        added = self._write(table, self._in_ranges(table, df), "delta")
         folders = (p.rsplit("/", 2)[1:] for p in self.live_paths(table))
         deltas = Counter(part.removeprefix("range=") for version, part in folders if version.endswith("-delta"))
         crowded = [int(part) for part, n in deltas.items() if n >= MAX_DELTAS]
         if crowded:
             rows = self._in_ranges(table, self.read(table))
             self._write(table, rows.where(F.col("range").isin(crowded)), "base")
+        return self.spark.read.schema(self.schemas[table]).parquet(added)
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Make ``df`` the whole contents of ``table`` in one all-or-nothing write.

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from nightjar.operators.compare import changed_rows
+from nightjar.operators.key_bitmaps import key_bitmaps, keys_not_in
 from nightjar.plans import jobs
 from nightjar.schemas import APPROVALS_LOG, DAILY_TOTALS
 from nightjar.sources import archive as archive_module
@@ -99,3 +102,28 @@ def test_an_earlier_state_stays_readable(spark, tmp_path):
         (1, "changed", "Decision"), (2, "removed", None), (16, "added", None)]
     assert sorted(r.change for r in changed_rows(after, before).collect()) == ["added", "changed", "removed"]
     assert changed_rows(before, archive.read("approvals_log", first)).count() == 0
+
+
+def test_bitmaps_find_the_same_new_keys_as_the_log(spark):
+    rng = random.Random(4)
+    keys = [rng.choice([0, 1, 32768, 32769, 11_000_000, 2**40]) + rng.randint(0, 40_000) for _ in range(3000)]
+    logged = spark.createDataFrame([(k,) for k in keys[:2000]], "ObjectKey long")
+    offered = spark.createDataFrame([(k, k % 3) for k in keys[1000:]], "ObjectKey long, other int")
+    bitmaps = key_bitmaps(logged.limit(900)).unionByName(key_bitmaps(logged))
+    expected = sorted((k, k % 3) for k in keys[1000:] if k not in set(keys[:2000]))
+    assert sorted(map(tuple, keys_not_in(offered, bitmaps).collect())) == expected != []
+    assert keys_not_in(offered, bitmaps.limit(0)).count() == 2000
+
+
+def test_bitmaps_follow_the_log(spark, tmp_path):
+    archive = ArchiveTables(spark, str(tmp_path))
+    row = lambda *keys: spark.createDataFrame([{"ObjectKey": k} for k in keys], archive.schemas["requests_log"])
+    new = lambda: sorted(r.ObjectKey for r in keys_not_in(row(1, 2, 3), jobs.logged_keys(archive)).collect())
+    assert new() == [1, 2, 3]
+    jobs.append_to_log(archive, row(1))
+    state = archive.state("logged_keys")
+    assert new() == [2, 3] and archive.state("logged_keys") == state
+    jobs.append_to_log(archive, row())
+    assert new() == [2, 3] and archive.state("logged_keys").endswith("-delta")
+    archive.replace("requests_log", row(2))  # a change that the bitmaps do not know of
+    assert new() == [1, 3] and archive.state("logged_keys").endswith("-base")
