@@ -9,7 +9,8 @@ import pytest
 from conftest import data_dir
 from helpers import rows
 from nightjar.config import ArchiveConfig
-from nightjar.plans import analytics, jobs
+from nightjar.plans import analytics, jobs, reports
+from nightjar.plans.logs import FirstRunLogs, request_details
 from nightjar.sources.archive import ArchiveTables
 from nightjar.sources.store import read_store
 
@@ -34,3 +35,12 @@ def archive_root(spark, tmp_path_factory):
 def test_report_from_archive(spark, archive_root, report):
     path = data_dir("sf0.001")
     assert rows(report(spark, path, archive_root=archive_root).collect()) == rows(report(spark, path).collect())
+
+
+def test_scan_archive_counts_what_the_jobs_write(spark):
+    path = data_dir("sf0.001")
+    store = read_store(spark, path)
+    logs = FirstRunLogs(store)
+    expected = {"requests_log": logs.requests.count(), "request_details": request_details(store).count(),
+                "approvals_log": logs.approvals.count(), "daily_totals": 1}
+    assert {r[0]: r[1] for r in reports.scan_archive(spark, path).collect()} == expected

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from helpers import assert_same_rows, duck
+from nightjar.operators.eav import extract_strings, flatten_entities, pivot_attributes, staged_objects
 from nightjar.plans import store_sql
+from nightjar.sources.layout import read_bucketed_store, write_bucketed_store
 from nightjar.sources.store import SchemaMismatch, read_store, scan_store
 from nightjar.schemas import STORE_TABLES
 
@@ -51,3 +53,23 @@ def test_scan_store_quarantines_bad_rows(spark, tmp_path):
     assert counts["objects"][0] == 2
     assert counts["value_integer"][0] == 0
     assert_same_rows(scan_store(spark, path, str(tmp_path / "q2")), duck(path), store_sql.STORE_SCAN)
+
+
+def test_buckets_give_the_same_rows_without_exchanges(spark, tmp_path):
+    def exchanges(df):
+        df.collect()
+        return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hashpartitioning")
+
+    plain = read_store(spark, data_dir("sf0.001"))
+    write_bucketed_store(plain, str(tmp_path), 4)
+    bucketed = read_bucketed_store(spark, str(tmp_path), 4)
+    long = [flatten_entities(store, staged_objects(store, [26])) for store in (plain, bucketed)]
+    assert sorted(map(tuple, long[0].collect()), key=repr) == sorted(map(tuple, long[1].collect()), key=repr)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wide = [pivot_attributes(extract_strings(store, staged_objects(store, [26])), ["Operation", "RequestStatus"]) for store in (plain, bucketed)]
+        assert exchanges(wide[0]) >= 3 and exchanges(wide[1]) == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(map(tuple, wide[0].collect()), key=repr) == sorted(map(tuple, wide[1].collect()), key=repr)
