@@ -40,15 +40,14 @@ def logged_keys(archive: ArchiveTables) -> DataFrame:
     They are built anew only if the log was changed by anything else than :func:`append_to_log`.
     """
     state = archive.state("requests_log")
-    covered = archive.read("logged_keys").agg(F.max("log_state")).first()[0]
-    if (covered or "") != state:
+    if state and archive.read("logged_keys").agg(F.max("log_state")).first()[0] != state:
         archive.replace("logged_keys", with_state(archive, key_bitmaps(archive.read("requests_log"))))
     return archive.read("logged_keys")
 
 
 def with_state(archive: ArchiveTables, bitmaps: DataFrame) -> DataFrame:
     """``bitmaps`` marked with the state of the log that they cover, and a row for the mark alone."""
-    mark = archive.spark.createDataFrame([()], "struct<>").select(
+    mark = archive.spark.range(0, 1, 1, 1).select(
         *(F.lit(None).cast(f.dataType).alias(f.name) for f in archive.schemas["logged_keys"][:2]))
     return bitmaps.unionByName(mark).withColumn("log_state", F.lit(archive.state("requests_log")))
 
