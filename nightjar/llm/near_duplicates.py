@@ -1,10 +1,12 @@
 """Documents whose sets of word n-grams are similar, by MinHash banding and exact verification.
 
 Documents with equal n-gram sets form one group from the start.  The signature of each group is
-cut into bands; groups that agree on a band may be similar and fall into one block.  Within a
-block the full sets are compared, large blocks tile by tile, and only counts and links to the
-smallest similar document leave a task, so the output grows with the documents and not with
-the pairs.
+cut into bands; groups that agree on a band may be similar, and their full sets are compared.
+Groups that lead to the same one over two shared bands meet once, in its neighbourhood, whatever
+the number of bands they share; any other pair meets in the first band it shares.  So chains of
+chance matches never grow into one large block.  Large blocks are compared tile by tile, and only
+counts and links to the smallest similar document leave a task, so the output grows with the
+documents and not with the pairs.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from nightjar.llm.words import shingles
 from nightjar.session import materialize
 
 TILE_SHINGLES, TILE_DOCS = 500_000, 2_000
+NEIGHBOURHOOD = -1
 
 
 def choose_bands(threshold: float, recall: float = 0.999, max_hashes: int = 160) -> tuple[int, int]:
@@ -116,15 +119,30 @@ def compare(own: pd.DataFrame, other: pd.DataFrame, threshold: float) -> np.ndar
     return common >= threshold * union - 1e-3
 
 
+def first_meeting(own: pd.DataFrame, other: pd.DataFrame, band: int) -> np.ndarray:
+    """Which pairs of two tiles meet in no neighbourhood and in no band before ``band``."""
+    homes = own["home"].to_numpy()[:, None] != other["home"].to_numpy()[None, :]
+    a, b = np.stack(own["bands"]), np.stack(other["bands"])
+    for earlier in range(band):
+        homes &= a[:, None, earlier] != b[None, :, earlier]
+    return homes
+
+
 def link_tiles(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """For each document of a pair of tiles: its linked documents there, and the smallest it leads to."""
     rows = rows.drop_duplicates(["doc", "tile"])
-    first, second = rows["low"].iloc[0], rows["high"].iloc[0]
+    first, second, band = rows["low"].iloc[0], rows["high"].iloc[0], rows["band"].iloc[0]
     own = rows[rows["tile"] == first]
     other = own if first == second else rows[rows["tile"] == second]
+    if band != NEIGHBOURHOOD and len(own) and len(other):
+        new = first_meeting(own, other, band)
+        own, other = own[new.any(axis=1)], other[new.any(axis=0)]
+        new = new[new.any(axis=1)][:, new.any(axis=0)]
     if own.empty or other.empty:
         return pd.DataFrame({"doc": [], "links": [], "least": []})
     similar = compare(own, other, threshold)
+    if band != NEIGHBOURHOOD:
+        similar &= new
     if first == second:
         np.fill_diagonal(similar, False)
     least_a, least_b = own["doc"].to_numpy().copy(), other["doc"].to_numpy().copy()
@@ -142,6 +160,28 @@ def link_tiles(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     return pd.concat(found)
 
 
+def meetings(groups: DataFrame) -> DataFrame:
+    """Where the groups have to be compared: ``rep``, its ``home``, ``band``, ``block`` and its ``tiles``.
+
+    A group's home is the smallest one within two shared bands; all groups with that home meet
+    there (band NEIGHBOURHOOD).  A band's own groups only meet if they have different homes.
+    """
+    keys = groups.select("rep", F.posexplode("bands").alias("band", "block"))
+    buckets = keys.groupBy("band", "block").agg(F.min("rep").alias("least"), F.count("*").alias("n")).filter("n > 1")
+    shared = materialize(keys.join(buckets.drop("n"), ["band", "block"]))
+    nearest = shared.groupBy("rep").agg(F.min("least").alias("home"))
+    further = shared.join(nearest, "rep").groupBy("band", "block").agg(F.min("home").alias("home"))
+    homes = materialize(shared.join(further, ["band", "block"]).groupBy("rep").agg(F.min("home").alias("home")))
+    placed = shared.select("rep", "band", "block").join(homes, "rep")
+    mixed = placed.groupBy("band", "block").agg(F.min("home").alias("a"), F.max("home").alias("b")).filter("a < b")
+    members = homes.select("rep", "home", F.lit(NEIGHBOURHOOD).alias("band"), F.col("home").alias("block")).unionByName(
+        placed.join(mixed, ["band", "block"], "left_semi"))
+    tiles = members.join(groups.select("rep", "size"), "rep").groupBy("band", "block").agg(F.greatest(
+        F.ceil(F.sum("size") / TILE_SHINGLES), F.ceil(F.count("*") / TILE_DOCS)).cast("int").alias("tiles"),
+        F.count("*").alias("n")).filter("n > 1")
+    return members.join(tiles.drop("n"), ["band", "block"])
+
+
 def similar_documents(documents: DataFrame, threshold: float = 0.8, n: int = 5,
                       recall: float = 0.999) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` and ``n_links``.
@@ -159,31 +199,28 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, n: int = 5,
     groups = materialize(sketches.groupBy("head", "tail", "size").agg(
         F.min("doc").alias("rep"), F.count("*").alias("copies"), F.first("bands").alias("bands")))
 
-    keys = groups.select("rep", F.explode("bands").alias("band"))
-    buckets = keys.groupBy("band").agg(F.min("rep").alias("least"), F.count("*").alias("n")).filter("n > 1")
-    blocks = connected_components(keys.join(buckets, "band").select(F.col("rep").alias("a"), F.col("least").alias("b")))
-    members = blocks.toDF("rep", "block").join(groups.select("rep", "copies", "size"), "rep")
-    tiles = members.groupBy("block").agg(F.greatest(
-        F.ceil(F.sum("size") / TILE_SHINGLES), F.ceil(F.count("*") / TILE_DOCS)).cast("int").alias("tiles"))
-    members = members.join(tiles, "block").select(
-        "rep", "copies", "block", "tiles", F.pmod(F.hash("rep"), "tiles").alias("tile"))
+    members = materialize(meetings(groups))
+    visits = members.groupBy("rep").agg(F.first("home").alias("home"), F.collect_list(F.struct("band", "block", "tiles")).alias("visits"))
+    visitors = visits.join(groups.select("rep", "copies", "bands"), "rep")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             sets = shingles(texts_of(batch), n)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], lists([s.view(np.int64) for s in sets], np.array([len(s) for s in sets]), pa.int64())],
-                ["doc", "copies", "block", "tiles", "tile", "grams"])
+                [*batch.schema.names[1:], "grams"])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc"), "text")
-    sets = texts.join(members, texts["doc"] == members["rep"]).select(
-        "text", "doc", "copies", "block", "tiles", "tile").mapInArrow(
-        grams, "doc long, copies long, block long, tiles int, tile int, grams array<long>")
+    sets = texts.join(visitors, texts["doc"] == visitors["rep"]).select(
+        "text", "doc", "copies", "home", "bands", "visits").mapInArrow(
+        grams, "doc long, copies long, home long, bands array<long>, "
+               "visits array<struct<band:int,block:long,tiles:int>>, grams array<long>")
     # Each tile meets every tile of its block once, itself included.
-    pairs = sets.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        "doc", "copies", "block", "tile", F.least("tile", "with").alias("low"),
-        F.greatest("tile", "with").alias("high"), "grams")
-    links = materialize(pairs.groupBy("block", "low", "high").applyInPandas(
+    pairs = sets.withColumn("visit", F.explode("visits")).select("*", "visit.*").drop("visit", "visits").withColumns({
+        "tile": F.pmod(F.hash("doc"), "tiles"), "with": F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))}).select(
+        "doc", "copies", "home", F.slice("bands", 1, F.greatest("band", F.lit(0))).alias("bands"), "band", "block", "tile",
+        F.least("tile", "with").alias("low"), F.greatest("tile", "with").alias("high"), "grams")
+    links = materialize(pairs.groupBy("band", "block", "low", "high").applyInPandas(
         lambda rows: link_tiles(rows, threshold), "doc long, links long, least long"))
 
     classes = connected_components(links.select(F.col("doc").alias("a"), F.col("least").alias("b")))
