@@ -7,6 +7,8 @@ model explains it clearly better than the second.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,20 +23,65 @@ CANDIDATE = r"([A-Za-z0-9+/_-]{20,})"
 MAY_HOLD_SECRET = r"(?i:passw|secret|token|api_?key)|[A-Za-z0-9+/_-]{20}"
 
 MIN_VALUE = 6
+FAR = 2**31 - 1
 ALPHABET = 66  # characters of CANDIDATE
 SPAN = "array<struct<start:int,rank:int,kind:string,stop:int,value:string>>"
 KINDS = ("assign", "access", "hex", "random")
 
 
+def running(values: Column, start: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it.
+
+    Works in blocks of about the square root of the length, since adding to an array copies it.
+    """
+    last = lambda found: F.element_at(found, F.lit(-1))
+
+    def extended(found: Column, everything: Column, first: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(everything))).cast("int")
+        block = F.aggregate(F.slice(everything, first, width), F.slice(found, -1, 1), lambda own, value: F.concat(
+            own, F.array(combine(last(own), value))))
+        return F.concat(found, F.slice(block, F.lit(2), width))
+
+    def scan(everything: Column) -> Column:
+        size = F.size(everything)
+        firsts = F.sequence(F.lit(1), size, F.ceil(F.sqrt(size)).cast("int"))
+        found = F.aggregate(firsts, F.array(F.lit(start)), lambda found, first: extended(found, everything, first))
+        return F.when(size > 0, F.slice(found, F.lit(2), size)).otherwise(F.array().cast("array<int>"))
+
+    return once(values, scan)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, even where ``use`` needs it for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def without_overlap(candidates: Column, base: Column) -> Column:
+    """The ``random`` spans of ``candidates`` that share no character with a span of ``base``."""
+    is_candidate = lambda s: s["kind"] == KINDS[-1]
+    stops = lambda s: F.when(is_candidate(s), 0).otherwise(s["stop"])
+    starts = lambda s: F.when(is_candidate(s), FAR).otherwise(s["start"])
+
+    def apart(both: Column) -> Column:
+        reached = running(F.transform(both, stops), 0, F.greatest)
+        ahead = F.reverse(running(F.reverse(F.transform(both, starts)), FAR, F.least))
+        placed = F.arrays_zip(both.alias("span"), reached.alias("reached"), ahead.alias("ahead"))
+        free = F.filter(placed, lambda p: is_candidate(p["span"]) & (p["reached"] <= p["span"]["start"]) & (
+            p["ahead"] >= p["span"]["stop"]))
+        return F.transform(free, lambda p: p["span"])
+
+    return F.when((F.size(base) == 0) | (F.size(candidates) == 0), candidates).otherwise(
+        once(F.array_sort(F.concat(base, candidates)), apart))
+
+
 def spans(text: Column, pattern: str, kind: str) -> Column:
     """All matches of ``pattern``, which has one group, in code points; ``value`` is the group."""
     between = F.split(text, pattern)
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
     steps = F.zip_with(F.slice(F.transform(between, F.length), F.lit(1), F.size(whole)),
-                       F.transform(whole, F.length), lambda gap, length: F.struct(gap.alias("gap"), length.alias("length")))
-    ends = F.aggregate(steps, F.array().cast("array<int>"), lambda found, step: F.concat(
-        found, F.array(F.coalesce(F.try_element_at(found, F.lit(-1)), F.lit(0)) + step["gap"] + step["length"])))
+                       F.transform(whole, F.length), lambda gap, length: gap + length)
+    ends = running(steps, 0, lambda end, step: end + step)
     return F.transform(F.arrays_zip(ends.alias("stop"), F.transform(whole, F.length).alias("length"), values.alias("value")),
                        lambda m: F.struct((m["stop"] - m["length"]).alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
                                           F.lit(kind).alias("kind"), m["stop"].alias("stop"), m["value"].alias("value")))
@@ -105,8 +152,8 @@ def find_secrets(documents: DataFrame, models: DataFrame, min_ratio: float = 0.5
             spans(text, ACCESS_KEY, "access"), spans(text, HEX, "hex"))).alias("base"),
         F.when(text.isNull(), none).otherwise(spans(text, CANDIDATE, "random")).alias("candidates"))
     # Rows may lack a doc_id or share one; their numbers stay the same once they are stored.
-    found = materialize(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "base", F.filter("candidates", lambda c: ~F.exists(
-        "base", lambda b: (b["start"] < c["stop"]) & (c["start"] < b["stop"]))).alias("candidates")))
+    found = materialize(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "base", without_overlap(
+        F.col("candidates"), F.col("base")).alias("candidates")))
     values = found.select(F.explode("candidates.value").alias("value"))
     random = likelihood_ratios(values, models).filter(F.col("ratio") > min_ratio).select("value")
     added = (found.select("row", F.explode("candidates").alias("span")).join(random, F.col("span.value") == random["value"])
