@@ -71,11 +71,18 @@ def text_features(documents: DataFrame, host: str = "source") -> DataFrame:
         "row_key", "n_symbols", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        sorted_windows(F.col("words"), F.col("below")).alias("windows"), "below")
+        sorted_windows(F.col("words"), F.col("below")).alias("windows"), "below", "words")
     same = lambda a, b: F.coalesce(a.bitwiseOR(F.col("below")) == b.bitwiseOR(F.col("below")), F.lit(False))
-    repeated = counted.withColumn("places", F.sort_array(F.transform(
+    coarse = F.transform(
         F.filter("windows", lambda w, i: same(w, F.get("windows", i + 1)) | same(w, F.get("windows", i - 1))),
-        lambda w: w.bitwiseAND(F.col("below")))))
+        lambda w: w.bitwiseAND(F.col("below")).cast("int"))
+    # In long texts the places leave the hashes few bits, so what looks repeated is compared again by whole ones.
+    full = F.array_sort(F.transform(coarse, lambda p: F.struct(
+        F.xxhash64(F.get("words", p), F.get("words", p + 1), F.get("words", p + 2)).alias("hash"), p.alias("place"))))
+    hash_at = lambda i: F.get("full", i)["hash"]
+    alike = lambda w, i: F.coalesce((w["hash"] == hash_at(i + 1)) | (w["hash"] == hash_at(i - 1)), F.lit(False))
+    repeated = counted.withColumn("full", full).withColumn(
+        "places", F.sort_array(F.transform(F.filter("full", alike), lambda w: w["place"])))
     covered = F.aggregate(
         F.transform("places", lambda p, i: F.least(F.lit(3), F.coalesce(F.get("places", i + 1) - p, F.lit(3)))),
         F.lit(0).cast("long"), lambda total, words: total + words)
