@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightjar.llm.arrow import in_slices, lists, texts_of
 from nightjar.llm.tokens import shared_encoder
+from nightjar.session import scratch_folder
 
 SEQUENCE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
                    "sequence_id long, offset long, ids array<int>")
@@ -67,7 +68,13 @@ def write_buckets(sequences: DataFrame, folder: str) -> None:
     sequences.write.partitionBy("length").parquet(folder)
 
 
+def read_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """The sequences in all buckets of ``folder``; a filter on ``length`` reads only the buckets it names."""
+    return spark.read.schema(SEQUENCE_SCHEMA).parquet(folder)
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its place and checksum, without the ids."""
-    documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return pack_documents(documents).drop("ids")
+    """Every piece of every document with its place and checksum, read back from buckets of equal length."""
+    folder = scratch_folder(spark, "sequences")
+    write_buckets(pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet")), folder)
+    return read_buckets(spark, folder).drop("ids")
