@@ -37,8 +37,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token sequences of all remaining documents."""
-    return pack_documents(docs)
+    """The token sequences of all remaining documents, with equal lengths side by side in each file."""
+    return pack_documents(docs).sortWithinPartitions("length")
 
 
 STAGES = [
