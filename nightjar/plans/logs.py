@@ -71,15 +71,17 @@ def request_details(
 
 
 def approvals_log(store: Store, old_log: DataFrame | None = None, cfg: ArchiveConfig = ArchiveConfig(),
-                  only: DataFrame | None = None, expired: DataFrame | None = None) -> DataFrame:
+                  only: DataFrame | None = None, expired: DataFrame | None = None,
+                  staged: DataFrame | None = None) -> DataFrame:
     """The approval log after registering new responses and refreshing every staged one.
 
     Every named approval and response is staged on every run, so logged responses that are still
     in the store are refreshed; purged ones keep their row.  ``only`` limits the new responses to
-    the ObjectKeys it lists; those in ``expired`` are not registered again.
+    the ObjectKeys it lists; those in ``expired`` are not registered again.  ``staged`` overrides
+    the approvals and responses to read (by default: all named ones).
     """
     # Staged objects feed registration, values and links: compute them once.
-    staged = materialize(staged_objects(store, cfg.approval_types, None, cfg.display_name_key))
+    staged = materialize(staged if staged is not None else staged_objects(store, cfg.approval_types, None, cfg.display_name_key))
     spark = store.objects.sparkSession
     log = old_log if old_log is not None else _empty(spark, APPROVALS_LOG)
     responses = response_keys(store, staged)

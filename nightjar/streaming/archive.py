@@ -4,8 +4,8 @@ Objects and value rows may arrive in any order and any split: a request whose fi
 display name arrives in a later batch is archived in that batch, and a logged request whose
 other values (or whose requestor's or target's names) arrive later is rewritten with them, so
 the log always equals a first run over everything received.  Each micro-batch is landed once
-(see :mod:`nightjar.streaming.landing`); only the requests it touches are recomputed and
-replaced by key.  Responses are refreshed on every batch.  A replayed batch writes nothing twice.
+(see :mod:`nightjar.streaming.landing`); only the requests and responses it touches are recomputed
+and replaced by key.  A replayed batch writes nothing twice.
 """
 
 from __future__ import annotations
@@ -19,8 +19,7 @@ from nightjar.config import ArchiveConfig
 from nightjar.operators.eav import attribute_key, staged_objects
 from nightjar.operators.requests import request_log_rows
 from nightjar.operators.skew import lookup_join
-from nightjar.plans import jobs
-from nightjar.plans.logs import request_details
+from nightjar.plans.logs import approvals_log, request_details
 from nightjar.session import materialize
 from nightjar.schemas import STORE_TABLES, VALUE_TABLES
 from nightjar.sources.archive import ArchiveTables
@@ -79,13 +78,14 @@ def landed_store(landing: BatchLanding, attribute_defs: DataFrame) -> Store:
     return Store(attribute_defs=attribute_defs, **tables)
 
 
-def touched_requests(store: Store, arrived: DataFrame) -> DataFrame:
-    """Requests whose log row can change: those with new rows, and those whose Creator or Target has new rows.
+def touched_objects(store: Store, arrived: DataFrame) -> DataFrame:
+    """Objects whose log row can change: those with new rows, and those that refer to an object with new rows.
 
-    A service account referenced by a third of all requests can arrive late; the reference
-    rows are matched to the arrived objects with a salted join so that key is spread out.
+    A request depends on its Creator and Target, a response on its Creator and Approval.  A service
+    account referenced by a third of all requests can arrive late; the reference rows are matched
+    to the arrived objects with a salted join so that key is spread out.
     """
-    keys = [k for k in (attribute_key(store, "Creator"), attribute_key(store, "Target")) if k is not None]
+    keys = [k for k in (attribute_key(store, name) for name in ("Creator", "Target", "Approval")) if k is not None]
     refs = store.value_reference.where(F.col("AttributeKey").isin(keys)).select("ObjectKey", "ValueReference")
     hits = lookup_join(
         refs, "ValueReference", arrived.select(F.col("ObjectKey").alias("_arrived"), F.lit(True).alias("_hit")), "_arrived"
@@ -94,9 +94,9 @@ def touched_requests(store: Store, arrived: DataFrame) -> DataFrame:
 
 
 def refresh_requests(store: Store, archive: ArchiveTables, touched: DataFrame, cfg: ArchiveConfig) -> None:
-    """Recompute the log rows and details of the touched requests and replace theirs by key."""
-    touched = materialize(touched)
-    staged = staged_objects(store, [cfg.request_type], None, cfg.display_name_key).join(touched, "ObjectKey", "left_semi")
+    """Recompute the log rows and details of the touched requests and replace theirs by key; expired ones stay out."""
+    staged = staged_objects(store, [cfg.request_type], archive.read("expired_keys"), cfg.display_name_key).join(
+        touched, "ObjectKey", "left_semi")
     old_details = archive.read("request_details")
     archive.replace("request_details", request_details(store, None, old_details, cfg, staged=staged))
     old_log = archive.read("requests_log")
@@ -104,6 +104,19 @@ def refresh_requests(store: Store, archive: ArchiveTables, touched: DataFrame, c
     archive.replace("requests_log", old_log.join(touched, "ObjectKey", "left_anti").unionByName(rows))
 
 
+def refresh_responses(store: Store, archive: ArchiveTables, touched: DataFrame, cfg: ArchiveConfig) -> None:
+    """Recompute the log rows of the touched responses and replace theirs by key; expired ones stay out."""
+    log = archive.read("approvals_log")
+    # A response is linked through its approval, which may have arrived long before.
+    approvals = store.value_reference.where(F.col("AttributeKey") == F.lit(attribute_key(store, "Approval"))).join(
+        touched, "ObjectKey", "left_semi").select(F.col("ValueReference").alias("ObjectKey"))
+    staged = staged_objects(store, cfg.approval_types, None, cfg.display_name_key).join(
+        touched.unionByName(approvals), "ObjectKey", "left_semi")
+    rows = approvals_log(store, log.join(touched, "ObjectKey", "left_semi"), cfg, only=touched,
+                         expired=archive.read("expired_keys"), staged=staged)
+    archive.replace("approvals_log", log.join(touched, "ObjectKey", "left_anti").unionByName(rows))
+
+
 def start_archive_stream(
     spark: SparkSession,
     locations: dict[str, str],
@@ -122,8 +135,9 @@ def start_archive_stream(
         landing.append_once(batch_id, batch.sortWithinPartitions("table"))
         store = landed_store(landing, attribute_defs)
         arrived = landing.read().where(F.col("_batch") == F.lit(batch_id)).select("ObjectKey").distinct()
-        refresh_requests(store, archive, touched_requests(store, arrived), cfg)
-        jobs.archive_approvals(store, archive, cfg)
+        touched = materialize(touched_objects(store, arrived))
+        refresh_requests(store, archive, touched, cfg)
+        refresh_responses(store, archive, touched, cfg)
 
     writer = (
         store_stream(spark, locations, max_files_per_trigger)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from conftest import data_dir
 from helpers import assert_same_rows, duck
 from nightjar.plans import jobs, report_sql, store_sql, stream_reports
+from nightjar.plans.logs import approvals_log, new_request_rows
 from nightjar.schemas import STORE_TABLES
 from nightjar.sources.archive import ArchiveTables
 from nightjar.sources.store import read_store
 from nightjar.streaming import matching
+from nightjar.streaming.archive import STREAMED_TABLES, start_archive_stream
 from nightjar.streaming.landing import BatchLanding
 
 
@@ -40,6 +42,22 @@ def test_stream_archive_cycle_in_batches(spark, tmp_path):
     assert_same_rows(got, duck(source), store_sql.FINISHED_REQUESTS)
 
 
+def test_streamed_responses_equal_a_batch_run_and_expired_rows_stay_out(spark, tmp_path):
+    source = data_dir("sf0.001")
+    split = _split_store(spark, source, str(tmp_path / "store"), pieces=2)
+    store, archive = read_store(spark, source), ArchiveTables(spark, str(tmp_path / "archive"))
+    gone = [row.ObjectKey for table in (approvals_log(store), new_request_rows(store))
+            for row in table.select("ObjectKey").orderBy("ObjectKey").limit(3).collect()]
+    archive.append("expired_keys", spark.createDataFrame([(key,) for key in gone], "ObjectKey long"))
+    locations = {table: f"{split}/{table}.parquet" for table in STREAMED_TABLES}
+    start_archive_stream(spark, locations, store.attribute_defs, archive.root, str(tmp_path / "checkpoint"),
+                         max_files_per_trigger=1).awaitTermination()
+    con = duck(source)
+    for table, expected in (("approvals_log", store_sql.APPROVAL_RESPONSES), ("requests_log", store_sql.FINISHED_REQUESTS)):
+        kept = f"SELECT * FROM ({expected}) WHERE ObjectKey NOT IN ({', '.join(map(str, gone))})"
+        assert_same_rows(archive.read(table), con, kept)
+
+
 def test_stream_windows_in_batches(spark, tmp_path):
     source = data_dir("sf0.001")
     split = _split_store(spark, source, str(tmp_path / "store"), pieces=4)
