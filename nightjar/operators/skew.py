@@ -25,9 +25,26 @@ from pyspark.sql import functions as F
 from nightjar.session import materialize
 
 ROWS_PER_TASK = 200_000
+SORTED_ROWS_PER_TASK = 1_000_000
 MAX_HOT_KEYS = 100_000
 
 
+def deal_for(rows: DataFrame, keys: DataFrame, rows_per_task: int = SORTED_ROWS_PER_TASK) -> DataFrame:
+    """``keys`` dealt out to so many tasks that a join with ``rows`` on them sorts about ``rows_per_task`` rows in each.
+
+    Spark sizes the tasks of a join by compressed bytes.  Short values of few kinds compress so well
+    that one such task would have to sort many millions of rows.  No key may hold a large share of
+    ``rows``.  They are counted first, so they should come straight from a scan; if they fit into one
+    task, ``keys`` are returned as they are.
+    """
+    tasks = -(-rows.count() // rows_per_task)
+    if tasks < 2:
+        return keys
+    # Spark keeps this number for the join only if it differs from its own and is no smaller.
+    usual = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return keys.repartition(max(tasks, usual + 1), *keys.columns)
+
+
 def hot_keys(facts: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``_hot_key`` and ``_salts`` for every value of ``key`` with more than ``rows_per_task`` rows."""
     counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))

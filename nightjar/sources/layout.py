@@ -43,4 +43,4 @@ def read_bucketed_store(spark: SparkSession, folder: str, buckets: int) -> Store
         spark.sql(f"CREATE TABLE {name}_{suffix} ({columns}) USING parquet CLUSTERED BY (ObjectKey) SORTED BY (ObjectKey) "
                   f"INTO {buckets} BUCKETS LOCATION '{folder}/{name}'")
         tables[name] = spark.table(f"{name}_{suffix}")
-    return Store(**tables)
+    return Store(**tables, bucketed=True)

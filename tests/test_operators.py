@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from helpers import rows
 from nightjar.operators.ordering import sequence_within, sessions, top_k_per_group
-from nightjar.operators.skew import hot_keys, lookup_join
+from nightjar.operators.skew import deal_for, hot_keys, lookup_join
 
 
 def _facts(spark, n=3000, seed=7):
@@ -113,3 +113,17 @@ def test_lookup_join_spreads_a_hot_key(spark):
 def test_a_larger_key_gets_more_salts(spark):
     facts = spark.createDataFrame([(1,)] * 100 + [(2,)] * 1000 + [(3,)] * 10 + [(None,)] * 500, "key long")
     assert {(r._hot_key, r._salts) for r in hot_keys(facts, "key", 50).collect()} == {(1, 2), (2, 20)}
+
+
+def test_a_join_sorts_a_bounded_number_of_rows_in_each_task(spark):
+    values = spark.range(20_000).select((F.col("id") % 5000).alias("k"), F.lit("Completed").alias("v"))
+    keys = spark.range(5000).select(F.col("id").alias("k"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = values.join(deal_for(values, keys, rows_per_task=500), "k", "left_semi")
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sum(sizes) == 20_000
+    assert max(sizes) < 1000

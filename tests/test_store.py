@@ -73,3 +73,11 @@ def test_buckets_give_the_same_rows_without_exchanges(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert sorted(map(tuple, wide[0].collect()), key=repr) == sorted(map(tuple, wide[1].collect()), key=repr)
+
+
+@pytest.mark.parametrize("style, kinds", [("requests", [26]), ("approvals", [2, 3, 15])])
+def test_flattening_in_many_tasks_gives_the_same_rows(spark, style, kinds):
+    store = read_store(spark, data_dir("sf0.001"))
+    staged = staged_objects(store, kinds)
+    whole, dealt = (flatten_entities(store, staged, style, sorted_rows_per_task=n).collect() for n in (10**9, 100))
+    assert whole and sorted(map(tuple, whole), key=repr) == sorted(map(tuple, dealt), key=repr)
