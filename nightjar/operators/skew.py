@@ -22,8 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightjar.session import materialize
-
 ROWS_PER_TASK = 200_000
 SORTED_ROWS_PER_TASK = 1_000_000
 MAX_HOT_KEYS = 100_000
@@ -59,19 +57,15 @@ def lookup_join(
     lookup_key: str,
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
-    reuse_facts: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` on ``facts[key] == lookup[lookup_key]`` with hot keys salted.
 
     ``lookup`` must hold at most one row per ``lookup_key``; ``how`` is 'inner' or 'left'.
     The output has the columns of ``facts`` followed by those of ``lookup`` except its key.
-    ``facts`` is read twice (to count keys, then to join); with ``reuse_facts`` it is
-    checkpointed first, for inputs that are costly to compute.
+    ``facts`` is read twice (to count keys, then to join); materialize it first if it is costly to compute.
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
-    if reuse_facts:
-        facts = materialize(facts)
     info_cols = [c for c in lookup.columns if c != lookup_key]
     present = facts.where(F.col(key).isNotNull())
     # At most MAX_HOT_KEYS rows: a bounded broadcast.

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from helpers import rows
+from nightjar.operators.key_bitmaps import likely_matches
 from nightjar.operators.ordering import sequence_within, sessions, top_k_per_group
 from nightjar.operators.skew import deal_for, hot_keys, lookup_join
 
@@ -127,3 +128,14 @@ def test_a_join_sorts_a_bounded_number_of_rows_in_each_task(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert sum(sizes) == 20_000
     assert max(sizes) < 1000
+
+
+def test_rows_without_a_match_are_left_out_before_a_join(spark):
+    offered = spark.createDataFrame([(i % 5000, f"GUID-{i % 5000}") for i in range(10_000)] + [(None, None)], "k long, guid string")
+    asked = spark.createDataFrame([(i, f"GUID-{i}") for i in range(0, 6000, 100)] * 3 + [(None, None)], "k long, guid string")
+    for key in ("k", "guid"):
+        kept = [tuple(r) for r in likely_matches(offered, F.col(key), asked, F.col(key)).collect()]
+        matching = [(i, f"GUID-{i}") for i in range(0, 5000, 100)] * 2
+        assert sorted(r for r in kept if r in matching) == sorted(matching)
+        assert len(kept) < 120
+    assert likely_matches(offered, F.col("k"), asked.limit(0), F.col("k")).count() == 0
