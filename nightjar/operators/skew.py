@@ -19,6 +19,8 @@ of all rows.  Rows with a NULL key never enter the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,20 +29,22 @@ SORTED_ROWS_PER_TASK = 1_000_000
 MAX_HOT_KEYS = 100_000
 
 
-def deal_for(rows: DataFrame, keys: DataFrame, rows_per_task: int = SORTED_ROWS_PER_TASK) -> DataFrame:
+def deal_for(
+    rows: DataFrame, keys: DataFrame, rows_per_task: int = SORTED_ROWS_PER_TASK, on: Sequence[str] | None = None
+) -> DataFrame:
     """``keys`` dealt out to so many tasks that a join with ``rows`` on them sorts about ``rows_per_task`` rows in each.
 
     Spark sizes the tasks of a join by compressed bytes.  Short values of few kinds compress so well
     that one such task would have to sort many millions of rows.  No key may hold a large share of
     ``rows``.  They are counted first, so they should come straight from a scan; if they fit into one
-    task, ``keys`` are returned as they are.
+    task, ``keys`` are returned as they are.  The join is on the columns ``on``, by default all of ``keys``.
     """
     tasks = -(-rows.count() // rows_per_task)
     if tasks < 2:
         return keys
     # Spark keeps this number for the join only if it differs from its own and is no smaller.
     usual = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return keys.repartition(max(tasks, usual + 1), *keys.columns)
+    return keys.repartition(max(tasks, usual + 1), *(on or keys.columns))
 
 
 def hot_keys(facts: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -57,12 +61,14 @@ def lookup_join(
     lookup_key: str,
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
+    sorted_rows_per_task: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` on ``facts[key] == lookup[lookup_key]`` with hot keys salted.
 
     ``lookup`` must hold at most one row per ``lookup_key``; ``how`` is 'inner' or 'left'.
     The output has the columns of ``facts`` followed by those of ``lookup`` except its key.
     ``facts`` is read twice (to count keys, then to join); materialize it first if it is costly to compute.
+    With ``sorted_rows_per_task`` its rows are counted at once, and each task of the join sorts about so many.
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
@@ -81,6 +87,8 @@ def lookup_join(
         *[F.col(c) for c in info_cols],
         F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)).alias("_lookup_salt"),
     )
+    if sorted_rows_per_task is not None:
+        spread = deal_for(present, spread, sorted_rows_per_task, ["_lookup_key", "_lookup_salt"])
     cond = (F.col(key) == F.col("_lookup_key")) & (F.col("_salt") == F.col("_lookup_salt"))
     out = salted.join(spread, cond, how).select(*[F.col(c) for c in facts.columns], *[F.col(c) for c in info_cols])
     if how == "left":

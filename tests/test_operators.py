@@ -130,6 +130,20 @@ def test_a_join_sorts_a_bounded_number_of_rows_in_each_task(spark):
     assert max(sizes) < 1000
 
 
+def test_a_lookup_join_sorts_a_bounded_number_of_rows_in_each_task(spark):
+    facts = spark.range(20_000).select("id", (F.col("id") % 5000).alias("key"))
+    lookup = spark.range(5000).select(F.col("id").alias("k"), F.lit("name").alias("name"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = lookup_join(facts, "key", lookup, "k", sorted_rows_per_task=500)
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sum(sizes) == 20_000
+    assert max(sizes) < 1000
+
+
 def test_rows_without_a_match_are_left_out_before_a_join(spark):
     offered = spark.createDataFrame([(i % 5000, f"GUID-{i % 5000}") for i in range(10_000)] + [(None, None)], "k long, guid string")
     asked = spark.createDataFrame([(i, f"GUID-{i}") for i in range(0, 6000, 100)] * 3 + [(None, None)], "k long, guid string")
