@@ -66,7 +66,8 @@ def approval_values(store: Store, staged: DataFrame, cfg: ArchiveConfig = Archiv
     is what decides between overwriting and keeping a logged value.
     """
     wanted = list(APPROVAL_COLUMN_SOURCES.values())
-    long = flatten_entities(store, staged, "approvals", cfg.offset_hours, cfg.keep_seconds, wanted=wanted, rows_per_task=cfg.rows_per_task)
+    long = flatten_entities(store, staged, "approvals", cfg.offset_hours, cfg.keep_seconds, wanted=wanted,
+                            rows_per_task=cfg.rows_per_task, together=True)
     return pivot_attributes(long, wanted, presence_flags(wanted))
 
 

@@ -29,6 +29,18 @@ SORTED_ROWS_PER_TASK = 1_000_000
 MAX_HOT_KEYS = 100_000
 
 
+def sorted_tasks(rows: DataFrame, rows_per_task: int = SORTED_ROWS_PER_TASK) -> int | None:
+    """In how many tasks to join ``rows`` so that each sorts about ``rows_per_task``; None if they fit into one.
+
+    The rows are counted, so they should come straight from a scan.
+    """
+    tasks = -(-rows.count() // rows_per_task)
+    if tasks < 2:
+        return None
+    # Spark keeps this number for a join only if it differs from its own and is no smaller.
+    return max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1)
+
+
 def deal_for(
     rows: DataFrame, keys: DataFrame, rows_per_task: int = SORTED_ROWS_PER_TASK, on: Sequence[str] | None = None
 ) -> DataFrame:
@@ -39,12 +51,8 @@ def deal_for(
     ``rows``.  They are counted first, so they should come straight from a scan; if they fit into one
     task, ``keys`` are returned as they are.  The join is on the columns ``on``, by default all of ``keys``.
     """
-    tasks = -(-rows.count() // rows_per_task)
-    if tasks < 2:
-        return keys
-    # Spark keeps this number for the join only if it differs from its own and is no smaller.
-    usual = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return keys.repartition(max(tasks, usual + 1), *(on or keys.columns))
+    tasks = sorted_tasks(rows, rows_per_task)
+    return keys if tasks is None else keys.repartition(tasks, *(on or keys.columns))
 
 
 def hot_keys(facts: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:

@@ -81,3 +81,19 @@ def test_flattening_in_many_tasks_gives_the_same_rows(spark, style, kinds):
     staged = staged_objects(store, kinds)
     whole, dealt = (flatten_entities(store, staged, style, sorted_rows_per_task=n).collect() for n in (10**9, 100))
     assert whole and sorted(map(tuple, whole), key=repr) == sorted(map(tuple, dealt), key=repr)
+
+
+@pytest.mark.parametrize("style, kinds", [("requests", [26]), ("approvals", [2, 3])])
+def test_a_pivot_of_dealt_rows_stays_in_their_tasks(spark, style, kinds):
+    store, wanted = read_store(spark, data_dir("sf0.001")), ["CreatorName", "CreatedTime", "Decision", "Operation"]
+    pivot = lambda n: pivot_attributes(flatten_entities(
+        store, staged_objects(store, kinds), style, wanted=wanted, sorted_rows_per_task=n, together=True), wanted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        whole, dealt = pivot(10**9).collect(), pivot(100)
+        sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < len(whole) / 4
+        assert whole and sorted(map(tuple, whole), key=repr) == sorted(map(tuple, dealt.collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
